@@ -38,12 +38,16 @@ def new_version_path(location: str) -> str:
     return f"{location.rstrip('/')}/{_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, location: str) -> str | None:
-    """Path of the newest complete version under ``location``, or None."""
+def latest_version(spark: SparkSession, location: str, marker: str = "") -> str | None:
+    """Path of the newest complete version under ``location``, or None.
+
+    A version is complete when the Spark write of ``marker`` (a part written
+    last, relative to the version folder; by default the folder itself) finished.
+    """
     versions = [name for name in list_children(spark, location) if name.startswith(_PREFIX)]
     for name in reversed(versions):
         path = f"{location.rstrip('/')}/{name}"
-        if is_complete(spark, path):
+        if is_complete(spark, f"{path}/{marker}" if marker else path):
             return path
     return None
 
