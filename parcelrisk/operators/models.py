@@ -134,11 +134,15 @@ def metrics_frame(spark: SparkSession, comparison: Comparison) -> DataFrame:
 
 
 def slot_names(model: PipelineModel, categorical: list[str] = CATEGORICAL_FEATURES, numeric: list[str] = NUMERIC_FEATURES) -> list[str]:
-    """Names of the encoded slots: ``cat__<column>_<value>`` per one-hot slot, then ``num__<column>``."""
+    """Names of the encoded slots: ``cat__<column>_<value>`` per one-hot slot, then ``num__<column>``.
+
+    The indexer keeps values unseen in training under an extra index, which the
+    encoder gives its own slot after the learnt values: ``cat__<column>__unseen``.
+    """
     indexer = model.stages[0]
     names = []
     for column, labels in zip(categorical, indexer.labelsArray):
-        names += [f"cat__{column}_{value}" for value in labels]
+        names += [f"cat__{column}_{value}" for value in labels] + [f"cat__{column}__unseen"]
     return names + [f"num__{c}" for c in numeric]
 
 
