@@ -56,7 +56,10 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     """Every request row with ``is_valid``, ``reject_reason`` and the typed request fields.
 
     Typed fields are named as model features (``category``, ``distance_deg``, ...)
-    and are null when absent or when the row is invalid.
+    and are null when absent. They are meaningful only on valid rows: the typed
+    fields are not gated on validity, so a filter on ``is_valid`` and a join on
+    the typed state fields stay small expressions for the optimizer instead of
+    each carrying a copy of the whole validation.
     """
     doc = F.col("_doc")
     checks: list[tuple[Column, str]] = [
@@ -85,11 +88,8 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     }
     parsed = raw.withColumn("_doc", F.try_parse_json("payload")).withColumns(types)
     parsed = parsed.withColumn("reject_reason", reason).withColumn("is_valid", F.col("reject_reason").isNull())
-    valid = F.col("is_valid")
-    fields = {feature: F.when(valid, _text_of(doc, name)) for name, feature in {**REQUIRED_TEXT, **OPTIONAL_TEXT}.items()}
-    fields.update(
-        {feature: F.when(valid, _number_of(doc, name, F.col(f"_t_{name}"))) for name, feature in NUMERIC_FIELDS.items()}
-    )
+    fields = {feature: _text_of(doc, name) for name, feature in {**REQUIRED_TEXT, **OPTIONAL_TEXT}.items()}
+    fields.update({feature: _number_of(doc, name, F.col(f"_t_{name}")) for name, feature in NUMERIC_FIELDS.items()})
     parsed = parsed.withColumns(fields)
     return parsed.drop("_doc", *types.keys())
 
