@@ -16,6 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +53,18 @@ def encoding_stages(categorical: list[str] = CATEGORICAL_FEATURES, numeric: list
     encoded = [f"{c}__onehot" for c in categorical]
     return [
         StringIndexer(inputCols=categorical, outputCols=indexed, stringOrderType="alphabetAsc", handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True, handleInvalid="error"),
         VectorAssembler(inputCols=encoded + numeric, outputCol=FEATURES_VECTOR, handleInvalid="keep"),
     ]
 
 
 def candidates(settings: ModelSettings) -> dict[str, Pipeline]:
-    """The two unfitted pipelines, in tie-break order."""
+    """The two unfitted pipelines (shared encoding, then a classifier), in tie-break order."""
+    return {name: Pipeline(stages=[*encoding_stages(), learner]) for name, learner in classifiers(settings).items()}
+
+
+def classifiers(settings: ModelSettings) -> dict:
+    """The two unfitted classifiers over the encoded ``features`` vector, in tie-break order."""
     forest = RandomForestClassifier(
         featuresCol=FEATURES_VECTOR,
         labelCol=LABEL,
@@ -78,10 +84,7 @@ def candidates(settings: ModelSettings) -> dict[str, Pipeline]:
         maxDepth=settings.boosting_depth,
         seed=settings.seed,
     )
-    return {
-        RANDOM_FOREST: Pipeline(stages=[*encoding_stages(), forest]),
-        GRADIENT_BOOSTING: Pipeline(stages=[*encoding_stages(), boosting]),
-    }
+    return {RANDOM_FOREST: forest, GRADIENT_BOOSTING: boosting}
 
 
 def late_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -113,11 +116,20 @@ class Comparison:
 
 
 def train_and_compare(train: DataFrame, test: DataFrame, settings: ModelSettings) -> Comparison:
-    """Fit each candidate on the weighted training rows, evaluate on the test rows, choose by F1."""
+    """Fit each candidate on the weighted training rows, evaluate on the test rows, choose by F1.
+
+    The encoding is fitted once and the encoded training vectors are cached, so
+    both learners read the same cached rows instead of re-deriving them.
+    """
     models, metrics = {}, {}
-    for name, pipeline in candidates(settings).items():
-        models[name] = pipeline.fit(train)
-        metrics[name] = evaluate(models[name], test)
+    encoding = Pipeline(stages=encoding_stages()).fit(train)
+    encoded = encoding.transform(train).select(FEATURES_VECTOR, LABEL, WEIGHT).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, learner in classifiers(settings).items():
+            models[name] = PipelineModel(stages=[*encoding.stages, learner.fit(encoded)])
+            metrics[name] = evaluate(models[name], test)
+    finally:
+        encoded.unpersist()
     chosen = max(metrics, key=lambda n: (metrics[n]["f1"], -list(metrics).index(n)))
     return Comparison(models=models, metrics=metrics, chosen=chosen)
 
@@ -134,15 +146,11 @@ def metrics_frame(spark: SparkSession, comparison: Comparison) -> DataFrame:
 
 
 def slot_names(model: PipelineModel, categorical: list[str] = CATEGORICAL_FEATURES, numeric: list[str] = NUMERIC_FEATURES) -> list[str]:
-    """Names of the encoded slots: ``cat__<column>_<value>`` per one-hot slot, then ``num__<column>``.
-
-    The indexer keeps values unseen in training under an extra index, which the
-    encoder gives its own slot after the learnt values: ``cat__<column>__unseen``.
-    """
+    """Names of the encoded slots: ``cat__<column>_<value>`` per one-hot slot, then ``num__<column>``."""
     indexer = model.stages[0]
     names = []
     for column, labels in zip(categorical, indexer.labelsArray):
-        names += [f"cat__{column}_{value}" for value in labels] + [f"cat__{column}__unseen"]
+        names += [f"cat__{column}_{value}" for value in labels]
     return names + [f"num__{c}" for c in numeric]
 
 
