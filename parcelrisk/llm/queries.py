@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelrisk.llm import decontamination, simhash
+from parcelrisk.llm import decontamination, licenses, line_dedup, sharding, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +30,36 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """The SimHash fingerprint of each document and the near-duplicate component it belongs to."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that stand earlier in the corpus."""
+    return line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of each document in 24 shards of near equal bytes."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    documents = documents.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    return sharding.shard(documents, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in each document; the score is 1 for a whole notice, 0.5 for a phrase alone."""
+    found = licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+    def labels(*columns: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*columns))), ",")
+
+    return found.select(
+        "doc_id", "n_words",
+        F.size("phrase_words").cast("long").alias("n_base"),
+        F.array_min("phrase_words").alias("first_word"),
+        F.array_max("phrase_words").alias("last_word"),
+        labels("phrase_labels").alias("base_labels"),
+        labels("phrase_labels", "template_labels").alias("labels"),
+        F.when(F.size("template_words") > 0, 1.0).when(F.size("phrase_words") > 0, 0.5).otherwise(0.0).alias("score"),
+    )
