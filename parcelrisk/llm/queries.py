@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelrisk.llm import decontamination, licenses, line_dedup, sharding, simhash
+from parcelrisk.llm import decontamination, licenses, line_dedup, pieces, quality, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,26 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels("phrase_labels", "template_labels").alias("labels"),
         F.when(F.size("template_words") > 0, 1.0).when(F.size("phrase_words") > 0, 0.5).otherwise(0.0).alias("score"),
     )
+
+
+def _classified(spark: SparkSession, tables_dir: str, model, label: str, folds: int, held_out: int, threshold: float) -> DataFrame:
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    in_test = F.crc32(F.col("doc_id").cast("string")) % folds == held_out
+    fitted = model(documents, labels.where(~in_test).select("doc_id", F.col(label).alias("label")))
+    return fitted.score(documents).select("doc_id", in_test.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the labels of a fifth of the ids."""
+    return _classified(spark, tables_dir, toxicity.toxicity_model, "toxic", 5, 0, 0.5)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good text, by a model that has not seen the labels of a quarter of the ids."""
+    return _classified(spark, tables_dir, quality.quality_model, "quality", 4, 2, 0.7)
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, their number, and the text they decode to."""
+    encoded = pieces.encode_documents(_table(spark, tables_dir, "documents"))
+    return pieces.decode_documents(encoded.withColumn("n_ids", F.size("ids")))
