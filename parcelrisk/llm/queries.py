@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelrisk.llm import decontamination, licenses, line_dedup, pieces, quality, sharding, simhash, toxicity
+from parcelrisk.llm import decontamination, licenses, line_dedup, pieces, quality, sharding, simhash, suffix_dedup, toxicity, vector_search
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,14 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, their number, and the text they decode to."""
     encoded = pieces.encode_documents(_table(spark, tables_dir, "documents"))
     return pieces.decode_documents(encoded.withColumn("n_ids", F.size("ids")))
+
+
+def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    return suffix_dedup.drop_repeated_bytes(_table(spark, tables_dir, "documents"), 50).drop("kept")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth id."""
+    vectors = vector_search.whole_vectors(_table(spark, tables_dir, "embeddings"))
+    return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
