@@ -8,7 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelrisk.columns import HIGH_RISK_FROM, LABEL, MEDIUM_RISK_FROM
+from parcelrisk.columns import LABEL
 from parcelrisk.functions.risk import risk_level
 
 AUC_BUCKETS = 1024
@@ -83,7 +83,7 @@ def exact_roc_auc(df: DataFrame, score: str, label: str = LABEL, buckets: int =
     wins = F.col("_pos") * (F.col("_off") + F.col("_below") + 0.5 * F.col("_neg"))
     totals = ranked.agg(F.sum(wins).alias("_w"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
     return totals.select(
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_w") / (F.col("_p") * F.col("_n"))).alias("roc_auc")
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_w") / (F.col("_p").cast("double") * F.col("_n"))).alias("roc_auc")
     )
 
 
@@ -125,6 +125,3 @@ def band_outcomes(predictions: DataFrame, probability: str = "probability", labe
         .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col(label) == 1).alias("late_orders"))
         .withColumn("late_rate", F.col("late_orders") / F.col("orders"))
     )
-
-
-BAND_EDGES = (MEDIUM_RISK_FROM, HIGH_RISK_FROM)

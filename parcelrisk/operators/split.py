@@ -67,9 +67,11 @@ def stratified_split(
 
 
 def class_weights(split_labels: DataFrame, label: str = LABEL) -> DataFrame:
-    """Per label: training rows and the balanced weight total / (2 * rows)."""
-    train = split_labels.where(~F.col("is_test"))
-    counts = train.groupBy(F.col(label).cast("int").alias(label)).agg(F.count(F.lit(1)).alias("train_rows"))
-    # One row per label value: the total is a window over that two-row table.
-    total = F.sum("train_rows").over(Window.partitionBy())
-    return counts.select(label, "train_rows", (total / (2 * F.col("train_rows"))).alias("weight")).orderBy(label)
+    """For labels 0 and 1: training rows and the balanced weight total / (2 * rows), null for a class without rows."""
+    late = F.col(label).cast("int")
+    counts = split_labels.where(~F.col("is_test")).agg(F.count_if(late == 0).alias("on_time"), F.count_if(late == 1).alias("late"))
+    classes = F.explode(F.array(*[F.struct(F.lit(i).alias(label), F.col(c).alias("train_rows")) for i, c in enumerate(("on_time", "late"))]))
+    total = F.col("on_time") + F.col("late")
+    return counts.select(total.alias("total"), classes.alias("c")).select(
+        f"c.{label}", "c.train_rows", F.try_divide(F.col("total").cast("double"), 2 * F.col("c.train_rows")).alias("weight")
+    )

@@ -18,7 +18,6 @@ from parcelrisk.operators.locations import great_circle, zip_centroids
 from parcelrisk.operators.orders import (
     build_order_table as build_table,
     fill_reviews,
-    labelled_orders,
     orders_with_items,
     parse_milestones,
     review_fill_value as fill_value_of,
@@ -152,11 +151,6 @@ def haversine_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return great_circle(order_table(spark, tables_dir))
 
 
-def labelled_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders with parsed times, labels and calendar (all orders, with or without lines)."""
-    return labelled_orders(read_table(spark, tables_dir, "shop_orders"))
-
-
 # DuckDB reference SQL over the raw tables registered as views under their names.
 
 _TS = r"TRY_CAST(regexp_extract({c}, '^\s*(\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}})\s*$', 1) AS TIMESTAMP)"

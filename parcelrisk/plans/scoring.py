@@ -10,7 +10,7 @@ from parcelrisk.operators import reports
 from parcelrisk.operators.scoring import REQUEST_KEYS, complete_requests as complete, scenario_grid as grid_of, score
 from parcelrisk.plans.inputs import order_table
 from parcelrisk.plans.training import ensure_bundle
-from parcelrisk.sources.bundle import load_bundle, routes_for_join
+from parcelrisk.sources.bundle import load_bundle
 from parcelrisk.sources.requests import parse_requests, rejects, valid_requests, validation_report
 from parcelrisk.sources.sinks import write_json_records
 from parcelrisk.sources.store import new_version_path
@@ -21,12 +21,11 @@ CLOSED_STATUSES = ["canceled", "unavailable"]
 
 
 def table_lookups(table: DataFrame) -> tuple[dict[str, object], DataFrame]:
-    """Baseline values (as a dict) and the route table of an order table, routes joined by checked size."""
+    """Baseline values (as a dict) and the route table of an order table."""
     baseline = {}
     for row in feats.baseline_values(feats.imputed_features(table)).collect():
         baseline[row["feature"]] = row["text_value"] if row["text_value"] is not None else row["number_value"]
-    routes = feats.route_distance(table).persist()
-    return baseline, routes_for_join(routes, routes.count())
+    return baseline, feats.route_distance(table)
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,14 +49,14 @@ def delay_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk score of every valid request with the saved model: probability (4 places), band, model."""
     bundle = load_bundle(spark, ensure_bundle(spark, tables_dir))
     requests = valid_requests(parse_requests(read_table(spark, tables_dir, "risk_requests")))
-    return score(complete(requests, bundle.baseline, bundle.routes_for_join()), bundle, REQUEST_KEYS)
+    return score(complete(requests, bundle.baseline, bundle.routes), bundle, REQUEST_KEYS)
 
 
 def run_batch_scoring(spark: SparkSession, requests: DataFrame, bundle_path: str, output_location: str) -> dict[str, str]:
     """Score a batch of raw requests: JSON score records and a quarantine of rejects, as new versions."""
     bundle = load_bundle(spark, bundle_path)
     parsed = parse_requests(requests)
-    scores = score(complete(valid_requests(parsed), bundle.baseline, bundle.routes_for_join()), bundle, REQUEST_KEYS)
+    scores = score(complete(valid_requests(parsed), bundle.baseline, bundle.routes), bundle, REQUEST_KEYS)
     base = new_version_path(output_location)
     write_json_records(scores, f"{base}/scores", order_by=None)
     rejects(parsed).write.parquet(f"{base}/rejects")
@@ -75,7 +74,9 @@ def scenario_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scenario_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded risk of every what-if scenario with the saved model."""
     bundle = load_bundle(spark, ensure_bundle(spark, tables_dir))
-    return score(scenario_grid(spark, tables_dir), bundle, ["seller_state", "customer_state", "category", "payment_type"], None)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scenarios = grid_of(reports.value_domains(order_table(spark, tables_dir)), bundle.routes, bundle.baseline, partitions)
+    return score(scenarios, bundle, ["seller_state", "customer_state", "category", "payment_type"], None)
 
 
 def score_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

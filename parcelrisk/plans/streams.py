@@ -13,7 +13,15 @@ from parcelrisk.plans.training import ensure_bundle
 from parcelrisk.session import derived_path, fingerprint
 from parcelrisk.sources.bundle import load_bundle
 from parcelrisk.sources.tables import table_path
-from parcelrisk.streaming.scoring import StreamOutputs, read_output, run_until_caught_up, start_scoring_streams
+from parcelrisk.streaming.scoring import (
+    StreamOutputs,
+    read_output,
+    reject_stream,
+    request_stream,
+    run_until_caught_up,
+    start_scoring_streams,
+    start_stream,
+)
 
 SCORE_SCHEMA = "request_id bigint, received_at timestamp_ntz, delay_probability double, risk_level string, model string"
 REJECT_SCHEMA = "request_id bigint, received_at timestamp_ntz, payload string, reject_reason string"
@@ -38,5 +46,8 @@ def risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every quarantined request the stream has appended, with payload and reason."""
-    return read_output(spark, _caught_up_outputs(spark, tables_dir), "rejects", REJECT_SCHEMA)
+    """Every quarantined request the stream has appended, with payload and reason; needs no model."""
+    requests_path = table_path(tables_dir, "risk_requests")
+    outputs = StreamOutputs(derived_path(spark, "rejects", fingerprint(spark, [requests_path])))
+    run_until_caught_up([start_stream(reject_stream(request_stream(spark, requests_path)), "rejects", outputs)])
+    return read_output(spark, outputs, "rejects", REJECT_SCHEMA)

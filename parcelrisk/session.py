@@ -41,6 +41,9 @@ def work_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     key = id(spark.sparkContext)
     if key not in _LOCAL_WORK_DIRS:
         folder = tempfile.mkdtemp(prefix="parcelrisk-")
@@ -69,20 +72,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
-    """Short stable digest of the files behind ``paths`` and of ``params``.
+    """Short stable digest of the files behind ``paths`` (names, sizes, times) and of ``params``.
 
-    A rewritten input gets new file names (and, locally, new sizes and times),
-    so a derived table keyed by this digest is rebuilt when its inputs change.
+    A derived table keyed by this digest is rebuilt when an input file is replaced, on any file system.
     """
     digest = hashlib.sha1()
     for path in paths:
-        files = sorted(spark.read.parquet(path).inputFiles())
-        for name in files:
-            digest.update(name.encode())
-            local = _local_path(name)
-            if _is_local(name) and os.path.exists(local):
-                stat = os.stat(local)
-                digest.update(f"{stat.st_size}:{stat.st_mtime_ns}".encode())
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = [f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}" for f in fs.listStatus(folder)]
+        digest.update("\n".join(sorted(files)).encode())
     for value in params:
         digest.update(repr(value).encode())
     return digest.hexdigest()[:16]

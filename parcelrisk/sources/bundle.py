@@ -16,13 +16,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelrisk.columns import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 
-# Route tables up to this many rows are broadcast to the requests they complete.
-ROUTE_BROADCAST_ROWS = 1_000_000
-
 
 @dataclass
 class Bundle:
@@ -33,16 +29,6 @@ class Bundle:
     model_name: str
     baseline: dict[str, object]
     routes: DataFrame
-    route_count: int
-
-    def routes_for_join(self) -> DataFrame:
-        """The route table, broadcast when its recorded size allows it."""
-        return routes_for_join(self.routes, self.route_count)
-
-
-def routes_for_join(routes: DataFrame, route_count: int) -> DataFrame:
-    """Broadcast a route table of ``route_count`` rows when small enough, else leave the join to Spark."""
-    return F.broadcast(routes) if route_count <= ROUTE_BROADCAST_ROWS else routes
 
 
 def save_bundle(
@@ -52,10 +38,9 @@ def save_bundle(
     model.save(f"{path}/model")
     baseline.coalesce(1).write.mode("errorifexists").parquet(f"{path}/baseline")
     routes.write.mode("errorifexists").parquet(f"{path}/routes")
-    route_count = spark.read.parquet(f"{path}/routes").count()
     manifest = spark.createDataFrame(
-        [(model_name, FEATURES, CATEGORICAL_FEATURES, NUMERIC_FEATURES, route_count)],
-        "model string, features array<string>, categorical array<string>, numeric array<string>, route_count bigint",
+        [(model_name, FEATURES, CATEGORICAL_FEATURES, NUMERIC_FEATURES)],
+        "model string, features array<string>, categorical array<string>, numeric array<string>",
     )
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{path}/manifest")
 
@@ -72,5 +57,4 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         model_name=manifest["model"],
         baseline=baseline,
         routes=spark.read.parquet(f"{path}/routes"),
-        route_count=manifest["route_count"],
     )

@@ -39,7 +39,7 @@ NUMERIC_FIELDS = {
 }
 
 # A plain decimal numeral: optional minus sign, digits, optional fraction.
-NUMERAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMERAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -56,11 +56,14 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     """Every request row with ``is_valid``, ``reject_reason`` and the typed request fields.
 
     Typed fields are named as model features (``category``, ``distance_deg``, ...)
-    and are null when absent. They are meaningful only on valid rows: the typed
-    fields are not gated on validity, so a filter on ``is_valid`` and a join on
-    the typed state fields stay small expressions for the optimizer instead of
-    each carrying a copy of the whole validation.
+    and are null when absent. They are meaningful only on valid rows. All results
+    come out of one generator, which filters cannot be moved below, so that a filter
+    on ``is_valid`` reads the outcome instead of repeating the whole validation.
+
+    An extra field that occurs twice is ignored like any other; for that the session
+    is set to accept repeated keys.
     """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.col("_doc")
     checks: list[tuple[Column, str]] = [
         (F.col("payload").isNull(), "payload is null"),
@@ -86,12 +89,16 @@ def parse_requests(raw: DataFrame) -> DataFrame:
         f"_t_{name}": F.schema_of_variant(F.variant_get(doc, f"$.{name}", "variant"))
         for name in [*REQUIRED_TEXT, *OPTIONAL_TEXT, *NUMERIC_FIELDS]
     }
-    parsed = raw.withColumn("_doc", F.try_parse_json("payload")).withColumns(types)
-    parsed = parsed.withColumn("reject_reason", reason).withColumn("is_valid", F.col("reject_reason").isNull())
+    # The parser stops after the first value; only a payload that is one whole value also parses inside brackets and braces.
+    payload = F.col("payload")
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+    whole = whole & F.try_parse_json(F.concat(F.lit('{"r":'), payload, F.lit("}"))).isNotNull()
+    parsed = raw.withColumn("_doc", F.when(whole, F.try_parse_json("payload"))).withColumns(types)
     fields = {feature: _text_of(doc, name) for name, feature in {**REQUIRED_TEXT, **OPTIONAL_TEXT}.items()}
     fields.update({feature: _number_of(doc, name, F.col(f"_t_{name}")) for name, feature in NUMERIC_FIELDS.items()})
-    parsed = parsed.withColumns(fields)
-    return parsed.drop("_doc", *types.keys())
+    outcome = F.struct(reason.alias("reject_reason"), *[value.alias(name) for name, value in fields.items()])
+    parsed = parsed.select(*raw.columns, F.explode(F.array(outcome)).alias("_r"))
+    return parsed.select(*raw.columns, "_r.reject_reason", F.col("_r.reject_reason").isNull().alias("is_valid"), *[f"_r.{name}" for name in fields])
 
 
 def validation_report(parsed: DataFrame) -> DataFrame:

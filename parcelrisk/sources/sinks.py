@@ -12,7 +12,7 @@ def write_csv_report(df: DataFrame, path: str, order_by: str = "rank") -> None:
     Reports here have one row per category or feature slot, so a single sorted
     partition is cheap and keeps the file in rank order.
     """
-    df.orderBy(order_by).coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    df.coalesce(1).sortWithinPartitions(order_by).write.mode("errorifexists").option("header", True).csv(path)
 
 
 def json_records(df: DataFrame, order_by: str | None = "rank") -> DataFrame:
@@ -23,5 +23,5 @@ def json_records(df: DataFrame, order_by: str | None = "rank") -> DataFrame:
 
 def write_json_records(df: DataFrame, path: str, order_by: str | None = "rank") -> None:
     """Write rows as JSON lines, sorted by ``order_by`` when given."""
-    ordered = df.orderBy(order_by).coalesce(1) if order_by else df
+    ordered = df.coalesce(1).sortWithinPartitions(order_by) if order_by else df
     ordered.write.mode("errorifexists").json(path)

@@ -57,11 +57,3 @@ def write_version(df: DataFrame, location: str, fmt: str = "parquet", **options:
     path = new_version_path(location)
     df.write.mode("errorifexists").options(**options).format(fmt).save(path)
     return path
-
-
-def read_latest(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
-    """Read the newest complete version of the table at ``location``."""
-    path = latest_version(spark, location)
-    if path is None:
-        raise FileNotFoundError(f"no complete version under {location}")
-    return spark.read.format(fmt).load(path)

@@ -123,19 +123,3 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     if missing:
         raise ValueError(f"CSV for {name} lacks columns {missing}")
     return raw.select([_missing_to_null(F.col(c)).try_cast(t).alias(c) for c, t in schema.items()])
-
-
-class RawTables:
-    """Lazy access to the raw tables of one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in RAW_SCHEMAS:
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
-
-    def paths(self, *names: str) -> list[str]:
-        return [table_path(self.folder, n) for n in names]

@@ -47,7 +47,7 @@ def request_stream(spark: SparkSession, path: str, files_per_batch: int | None =
 def scored_stream(requests: DataFrame, bundle: Bundle) -> DataFrame:
     """Scores of the valid requests of a request stream."""
     valid = valid_requests(parse_requests(requests))
-    return score(complete_requests(valid, bundle.baseline, bundle.routes_for_join()), bundle, REQUEST_KEYS)
+    return score(complete_requests(valid, bundle.baseline, bundle.routes), bundle, REQUEST_KEYS)
 
 
 def alert_stream(scores: DataFrame) -> DataFrame:
@@ -90,17 +90,21 @@ def start_scoring_streams(
     requests = request_stream(spark, requests_path, files_per_batch)
     scores = scored_stream(requests, bundle)
     streams = {"scores": scores, "alerts": alert_stream(scores), "rejects": reject_stream(requests)}
-    queries = []
-    for name, frame in streams.items():
-        writer = (
-            frame.writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", outputs.checkpoint(name))
-            .option("path", outputs.table(name))
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-        queries.append(writer.start())
-    return queries
+    return [start_stream(frame, name, outputs, available_now, processing_time) for name, frame in streams.items()]
+
+
+def start_stream(
+    frame: DataFrame, name: str, outputs: StreamOutputs, available_now: bool = True, processing_time: str = "10 seconds"
+) -> StreamingQuery:
+    """Start appending one stream to its output table."""
+    writer = (
+        frame.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", outputs.checkpoint(name))
+        .option("path", outputs.table(name))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:

@@ -70,3 +70,15 @@ def test_completion_prefers_given_then_route_then_baseline(spark):
     assert out[0]["distance_deg"] == 0.0 and out[0]["total_price"] == 99.0 and out[0]["avg_price"] == 40.0
     assert out[1]["distance_deg"] == 3.5 and out[1]["payment_type"] == "credit_card"
     assert out[2]["distance_deg"] == 9.0
+
+
+def test_payload_is_one_whole_object(spark):
+    good = json.dumps(GOOD)
+    payloads = [good + " garbage", good + good, good + "}", good + "]", " " + good + "\n", good[:-1] + ', "x": 1, "x": 2}', json.dumps({**GOOD, "avg_price": "12.5\n"})]
+    parsed = parse_requests(_requests(spark, payloads)).orderBy("request_id").collect()
+    assert [r["is_valid"] for r in parsed] == [False, False, False, False, True, True, False]
+
+
+def test_filter_does_not_repeat_the_parse(spark):
+    plan = valid_requests(parse_requests(_requests(spark, ["{}"])))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan and not any("parse" in line.lower() for line in plan.splitlines() if "Filter" in line)

@@ -56,7 +56,7 @@ def test_stream_equals_batch(spark, bundle_path):
     folder = tempfile.mkdtemp(prefix="requests-test-")
     requests.coalesce(2).write.mode("overwrite").parquet(f"{folder}/risk_requests.parquet")
 
-    batch = score(complete_requests(valid_requests(parse_requests(requests)), bundle.baseline, bundle.routes_for_join()), bundle, REQUEST_KEYS)
+    batch = score(complete_requests(valid_requests(parse_requests(requests)), bundle.baseline, bundle.routes), bundle, REQUEST_KEYS)
     outputs = StreamOutputs(tempfile.mkdtemp(prefix="streams-test-"))
     run_until_caught_up(start_scoring_streams(spark, f"{folder}/risk_requests.parquet", bundle, outputs))
     schema = "request_id bigint, received_at timestamp_ntz, delay_probability double, risk_level string, model string"

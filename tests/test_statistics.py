@@ -27,7 +27,7 @@ def _grouped_rows(seed: int = 7):
     return rows
 
 
-@pytest.mark.parametrize("accuracy", [10, 10_000])
+@pytest.mark.parametrize("accuracy", [10, 200, 10_000])
 def test_grouped_exact_median_matches_numpy(spark, accuracy):
     rows = _grouped_rows()
     df = spark.createDataFrame(rows, "k string, v double")
