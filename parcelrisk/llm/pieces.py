@@ -34,7 +34,12 @@ class PieceCoder:
         self.reach: dict[str, int] = {}
         for piece in pieces:
             self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
-        self.texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in pieces.items()} | {b: bytes([n]) for n, b in enumerate(byte_ids)}
+        texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in pieces.items()} | {b: bytes([n]) for n, b in enumerate(byte_ids)}
+        # The bytes of all pieces in the order of their ids, and where each id's bytes end; the last id stands for all without a piece.
+        in_order = [texts.get(i, b"") for i in range(max(texts) + 2)]
+        self.piece_bytes = np.frombuffer(b"".join(in_order), dtype=np.uint8)
+        self.piece_sizes = np.array([len(t) for t in in_order])
+        self.piece_ends = np.cumsum(self.piece_sizes)
         self._fits: dict[tuple[str, str], bool] = {}
         self._chunks: dict[str, bytes] = {}
 
@@ -130,9 +135,14 @@ class PieceCoder:
             out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the space that was put before it. Ids of no piece, such as markers, have no text."""
-        return b"".join([self.texts.get(i, b"") for i in ids])[1:].decode(errors="replace")
+        none = len(self.piece_sizes) - 1
+        ids = np.where((ids < 0) | (ids > none), none, ids)
+        sizes = self.piece_sizes[ids]
+        ends = np.cumsum(sizes)
+        places = np.arange(sizes.sum()) + np.repeat(self.piece_ends[ids] - ends, sizes)
+        return self.piece_bytes[places].tobytes()[1:].decode(errors="replace")
 
 
 def default_model() -> str:
@@ -182,7 +192,7 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataF
         for batch in rows:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts = [None if i is None else own.decode(i) for i in part.column("ids").to_pylist()]
+                texts = [own.decode(i.values.to_numpy(zero_copy_only=False)) if i.is_valid else None for i in part.column("ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
