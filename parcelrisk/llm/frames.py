@@ -12,6 +12,7 @@ from parcelrisk.session import work_dir
 
 # Every run of characters that is no word character: ASCII other than digits and letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -32,7 +33,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to the shared work folder and read from there.
 
     The written table cuts the lineage: a lost executor costs a new read, not a new computation.
+    Shuffle files go as soon as the table is written, so a chain of steps needs the disk of one.
     """
-    path = f"{work_dir(df.sparkSession)}/parcelrisk/{name}-{uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/parcelrisk/{name}-{uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -34,8 +34,8 @@ def test_bytes_equal_a_full_search(spark, monkeypatch):
         kept = bytes(b for i, b in enumerate(data) if i not in gone)
         spans = sum(i - 1 not in gone for i in gone)
         expected.append((doc, len(data), len(gone), spans, hashlib.sha256(kept).hexdigest()))
-    for first in (5, 9):
-        monkeypatch.setattr(suffix_dedup, "FIRST_BYTES", first)
+    for places in (100, 1 << 20):
+        monkeypatch.setattr(suffix_dedup, "PLACES_AT_ONCE", places)
         found = drop_repeated_bytes(docs, size).drop("kept").collect()
         assert sorted(map(tuple, found)) == sorted(expected)
     assert drop_repeated_bytes(docs.limit(0)).count() == 0
