@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelrisk.columns import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, UNKNOWN
-from parcelrisk.operators.stats import exact_medians, grouped_approx_median, grouped_exact_median, modes
+from parcelrisk.operators.ranks import grouped_exact_median
+from parcelrisk.operators.stats import exact_medians, grouped_approx_median, modes
 
 
 def feature_frame(table: DataFrame) -> DataFrame:
@@ -42,12 +43,16 @@ def imputed_features(table: DataFrame) -> DataFrame:
     return impute(features, medians_as_dict(exact_medians(features, NUMERIC_FEATURES)))
 
 
-def baseline_values(imputed: DataFrame) -> DataFrame:
-    """Default per feature: mode of each categorical (ties to the smallest), median of each numeric."""
-    text = modes(imputed, CATEGORICAL_FEATURES).select(
+def baseline_values(features: DataFrame) -> DataFrame:
+    """Default per feature: mode of each categorical (ties to the smallest), median of each numeric.
+
+    Gaps in categoricals count as 'unknown'. Gaps in numerics need no filling: with their median
+    put in, the median stays the same.
+    """
+    text = modes(impute(features, {}), CATEGORICAL_FEATURES).select(
         "feature", F.col("mode").alias("text_value"), F.lit(None).cast("double").alias("number_value")
     )
-    numbers = exact_medians(imputed, NUMERIC_FEATURES).select(
+    numbers = exact_medians(features, NUMERIC_FEATURES).select(
         "feature", F.lit(None).cast("string").alias("text_value"), F.col("median").alias("number_value")
     )
     return text.unionByName(numbers)
@@ -56,13 +61,12 @@ def baseline_values(imputed: DataFrame) -> DataFrame:
 def route_distance(table: DataFrame, exact: bool = True) -> DataFrame:
     """Median unimputed distance per directed (seller state, customer state) route.
 
-    Routes are not a fixed small domain, so the per-route tables are joined by
-    measured size; a hot route is ranked across many tasks (see ``stats``).
+    A hot route is ranked across many tasks (see ``ranks``).
     """
     routes = table.where(
         F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull() & F.col("distance_deg").isNotNull()
     ).select("seller_state", "customer_state", "distance_deg")
     keys = ["seller_state", "customer_state"]
     if exact:
-        return grouped_exact_median(routes, keys, "distance_deg", few_groups=False, name="median_distance")
+        return grouped_exact_median(routes, keys, "distance_deg", name="median_distance")
     return grouped_approx_median(routes, keys, "distance_deg", name="median_distance")

@@ -9,15 +9,11 @@ from parcelrisk.columns import UNKNOWN
 
 
 def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Display category per product: English translation, else the raw code, else 'unknown'.
-
-    The translation table has one row per raw code and a fixed size (one row per
-    category of the catalogue), so it is broadcast to the products.
-    """
+    """Display category per product: English translation, else the raw code, else 'unknown'."""
     names = translation.select(
         F.col("product_category_name").alias("_raw"), F.col("product_category_name_english").alias("_english")
     )
-    joined = products.join(F.broadcast(names), products["product_category_name"] == names["_raw"], "left")
+    joined = products.join(names, products["product_category_name"] == names["_raw"], "left")
     category = F.coalesce(F.col("_english"), F.col("product_category_name"), F.lit(UNKNOWN))
     return joined.select("product_id", category.alias("category"))
 
@@ -79,19 +75,19 @@ def item_totals(rollup: DataFrame) -> DataFrame:
     return rollup.select("order_id", "item_count", "total_price", "avg_price", "total_freight", "avg_freight")
 
 
-def main_items(rollup: DataFrame, products: DataFrame, translation: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Per order: seller, seller state and zip prefix, and display category of the main line.
+def with_main_line(rollup: DataFrame, products: DataFrame, translation: DataFrame, sellers: DataFrame) -> DataFrame:
+    """A table with the ``_main`` column of :func:`rollup_items`, replaced by the main line's seller, its location and the category.
 
     The dimension joins run on one row per order instead of one per line.
     """
-    mains = rollup.select("order_id", F.col("_main.product_id").alias("product_id"), F.col("_main.seller_id").alias("seller_id"))
     categories = product_categories(products, translation)
     seller_geo = sellers.select("seller_id", "seller_state", "seller_zip_code_prefix")
-    out = mains.join(categories, "product_id", "left").join(seller_geo, "seller_id", "left")
-    return out.select(
-        "order_id",
-        "seller_id",
-        "seller_state",
-        "seller_zip_code_prefix",
-        F.coalesce(F.col("category"), F.lit(UNKNOWN)).alias("category"),
-    )
+    lines = rollup.select("*", "_main.product_id", "_main.seller_id").drop("_main")
+    out = lines.join(categories, "product_id", "left").join(seller_geo, "seller_id", "left")
+    return out.withColumn("category", F.coalesce(F.col("category"), F.lit(UNKNOWN))).drop("product_id")
+
+
+def main_items(rollup: DataFrame, products: DataFrame, translation: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per order: seller, seller state and zip prefix, and display category of the main line."""
+    mains = with_main_line(rollup.select("order_id", "_main"), products, translation, sellers)
+    return mains.select("order_id", "seller_id", "seller_state", "seller_zip_code_prefix", "category")

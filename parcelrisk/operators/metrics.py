@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelrisk.columns import LABEL
 from parcelrisk.functions.risk import risk_level
-
-AUC_BUCKETS = 1024
+from parcelrisk.operators.ranks import with_sums_below
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -45,46 +41,24 @@ def classification_metrics(df: DataFrame, predicted: str = "predicted", label: s
     return with_rates(df.agg(*confusion(F.col(predicted), F.col(label))))
 
 
-def with_score_bucket(df: DataFrame, score: str, bounds: list[float], output: str) -> DataFrame:
-    """Add the index of the score range holding ``score`` (ranges split at ``bounds``; NaN last).
-
-    Uses MLlib's ``Bucketizer``, a binary search on the JVM side.
-    """
-    finite = sorted({b for b in bounds if b is not None and math.isfinite(b)})
-    splits = [-math.inf, *finite, math.inf]
-    return Bucketizer(splits=splits, inputCol=score, outputCol=output, handleInvalid="keep").transform(df)
-
-
-def exact_roc_auc(df: DataFrame, score: str, label: str = LABEL, buckets: int = AUC_BUCKETS) -> DataFrame:
+def exact_roc_auc(df: DataFrame, score: str, label: str = LABEL) -> DataFrame:
     """One row: exact area under the ROC curve, ties counted half; null when a class is empty.
 
     AUC = sum over positives of (negatives scoring lower + half the negatives
-    scoring equal) / (positives * negatives). Scores are reduced to distinct
-    values with class counts, cut into ``buckets`` score ranges from a quantile
-    sketch, and the negatives below each score are a bucket offset (from a table
-    of ``buckets`` rows) plus a running sum inside the bucket. No task holds more
-    than one bucket's distinct scores.
+    scoring equal) / (positives * negatives), from the class counts of each distinct score.
     """
-    s = F.col(score).cast("double")
-    rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).select(s.alias("_s"), F.col(label).cast("int").alias("_y"))
-    probs = [i / buckets for i in range(1, buckets)]
-    sketch = rows.agg(F.percentile_approx("_s", probs, 10_000).alias("b")).first()["b"]
-    bounds = list(sketch or [])
-
+    rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).select(F.col(score).cast("double").alias("_s"), F.col(label).cast("int").alias("_y"))
     per_score = rows.groupBy("_s").agg(F.sum("_y").alias("_pos"), F.sum(1 - F.col("_y")).alias("_neg"))
-    per_score = with_score_bucket(per_score, "_s", bounds, "_b")
-    bucket_neg = per_score.groupBy("_b").agg(F.sum("_neg").alias("_bneg"))
-    offsets = bucket_neg.select(
-        "_b", F.coalesce(F.sum("_bneg").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
-    )
-    inside = Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("_below", F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
-    ranked = ranked.join(F.broadcast(offsets), "_b")
-    wins = F.col("_pos") * (F.col("_off") + F.col("_below") + 0.5 * F.col("_neg"))
-    totals = ranked.agg(F.sum(wins).alias("_w"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
-    return totals.select(
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_w") / (F.col("_p").cast("double") * F.col("_n"))).alias("roc_auc")
-    )
+    return auc_of_counts(with_sums_below(per_score, [], "_s", "_neg"))
+
+
+def auc_of_counts(per_score: DataFrame) -> DataFrame:
+    """The area from ``_pos``, ``_neg`` and ``below`` (negatives scoring lower) of each distinct score."""
+    # As doubles: the products of two counts outgrow a long.
+    wins = F.col("_pos").cast("double") * (F.col("below") + 0.5 * F.col("_neg"))
+    totals = per_score.agg(F.sum(wins).alias("_w"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
+    pairs = F.col("_p").cast("double") * F.col("_n")
+    return totals.select(F.when(pairs > 0, F.col("_w") / pairs).alias("roc_auc"))
 
 
 def threshold_sweep(predictions: DataFrame, thresholds: list[float], probability: str = "probability", label: str = LABEL) -> DataFrame:

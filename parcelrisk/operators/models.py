@@ -58,11 +58,6 @@ def encoding_stages(categorical: list[str] = CATEGORICAL_FEATURES, numeric: list
     ]
 
 
-def candidates(settings: ModelSettings) -> dict[str, Pipeline]:
-    """The two unfitted pipelines (shared encoding, then a classifier), in tie-break order."""
-    return {name: Pipeline(stages=[*encoding_stages(), learner]) for name, learner in classifiers(settings).items()}
-
-
 def classifiers(settings: ModelSettings) -> dict:
     """The two unfitted classifiers over the encoded ``features`` vector, in tie-break order."""
     forest = RandomForestClassifier(
@@ -115,6 +110,11 @@ class Comparison:
     chosen: str = field(default="")
 
 
+def best_model(metrics: dict[str, dict[str, float]]) -> str:
+    """The name with the highest F1; among equals, the first."""
+    return max(metrics, key=lambda name: metrics[name]["f1"])
+
+
 def train_and_compare(train: DataFrame, test: DataFrame, settings: ModelSettings) -> Comparison:
     """Fit each candidate on the weighted training rows, evaluate on the test rows, choose by F1.
 
@@ -130,8 +130,7 @@ def train_and_compare(train: DataFrame, test: DataFrame, settings: ModelSettings
             metrics[name] = evaluate(models[name], test)
     finally:
         encoded.unpersist()
-    chosen = max(metrics, key=lambda n: (metrics[n]["f1"], -list(metrics).index(n)))
-    return Comparison(models=models, metrics=metrics, chosen=chosen)
+    return Comparison(models=models, metrics=metrics, chosen=best_model(metrics))
 
 
 def metrics_frame(spark: SparkSession, comparison: Comparison) -> DataFrame:

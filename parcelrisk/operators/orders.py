@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from parcelrisk.columns import ORDER_TABLE_COLUMNS, UNKNOWN
 from parcelrisk.functions.time import hours_between, late_flag, monday_weekday, parse_timestamp, whole_days_late
-from parcelrisk.operators.items import item_totals, main_items, rollup_items
+from parcelrisk.operators.items import rollup_items, with_main_line
 from parcelrisk.operators.locations import distance_columns, with_coordinates, zip_centroids
 from parcelrisk.operators.payments import rollup_payments
 from parcelrisk.operators.reviews import rollup_reviews
-from parcelrisk.operators.stats import grouped_exact_median
+from parcelrisk.operators.ranks import grouped_exact_median
 
 # Raw milestone text column -> parsed timestamp column.
 MILESTONES = {
@@ -90,18 +90,17 @@ def order_table_unfilled(raw: RawInputs) -> DataFrame:
     """The order table before the review-score fill: one row per order with at least one line.
 
     The order_id joins (items, reviews, payments) are adjacent, so they share
-    the order_id partitioning; customers and the two zip-centroid lookups follow.
+    the order_id partitioning; products, sellers, customers and the two
+    zip-centroid lookups follow.
     Every many-side table is reduced to one row per key before it meets orders.
     """
-    items = rollup_items(raw.items)
-    mains = main_items(items, raw.products, raw.translation, raw.sellers)
     orders = labelled_orders(raw.orders)
     table = (
-        orders.join(item_totals(items), "order_id", "inner")
-        .join(mains, "order_id", "left")
+        orders.join(rollup_items(raw.items), "order_id", "inner")
         .join(rollup_reviews(raw.reviews), "order_id", "left")
         .join(rollup_payments(raw.payments), "order_id", "left")
     )
+    table = with_main_line(table, raw.products, raw.translation, raw.sellers)
     customers = raw.customers.select(
         "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"
     )
@@ -109,7 +108,6 @@ def order_table_unfilled(raw: RawInputs) -> DataFrame:
     table = distance_columns(with_coordinates(table, zip_centroids(raw.geolocation)))
     return table.withColumns(
         {
-            "category": F.coalesce(F.col("category"), F.lit(UNKNOWN)),
             "payment_type": F.coalesce(F.col("payment_type"), F.lit(UNKNOWN)),
             "review_count": F.coalesce(F.col("review_count"), F.lit(0)).cast("bigint"),
         }

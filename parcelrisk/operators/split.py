@@ -4,7 +4,7 @@
 window partitioned by the label would run in two tasks. Instead every order
 gets a seeded 64-bit hash of its id; within each class the orders with the
 smallest (hash, id) up to the class quota form the test set. The quota-th hash
-is found with the distributed order statistic of ``stats``, so the selection is
+is found with the distributed order statistic of ``ranks``, so the selection is
 exact, repeatable for any partitioning, and never gathers a class in one task.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelrisk.columns import LABEL, SPLIT_SEED, TEST_FRACTION
-from parcelrisk.operators.stats import values_at_ranks
+from parcelrisk.operators.ranks import values_at_ranks
 
 
 def split_quotas(n: int, n_pos: int, test_fraction: float = TEST_FRACTION) -> tuple[int, int]:
@@ -49,7 +49,7 @@ def stratified_split(
     def ranks(_n):
         return [F.when(F.col(label) == 1, F.lit(quota[1] - 1)).otherwise(F.lit(quota[0] - 1))]
 
-    cut = values_at_ranks(hashed, [label], "_h", test_fraction, ranks).select(
+    cut = values_at_ranks(hashed, [label], "_h", ranks).select(
         label, F.col("value_0").alias("_cut"), F.col("below_0").alias("_below")
     )
     cut = cut.withColumn("_need", F.when(F.col(label) == 1, F.lit(quota[1])).otherwise(F.lit(quota[0])) - F.col("_below"))

@@ -1,119 +1,13 @@
-"""Exact and approximate order statistics that scale with skewed groups.
-
-Spark's exact ``median``/``percentile`` merges every distinct value of a group
-in one task, so a group holding a third of the rows (one hot route, the whole
-table for a global median) becomes one huge task. Here an exact rank is found
-in two steps instead:
-
-1. a mergeable quantile sketch (``percentile_approx``, bounded memory per
-   group) brackets the wanted rank within a small rank window;
-2. only the rows inside that window are counted per distinct value and ranked
-   exactly, with the rows below the window counted, not moved.
-
-The window holds about ``16 / accuracy`` of a group's rows, and groups with at
-most ``4 * accuracy`` rows are ranked whole. The per-value counting shuffles on
-(group, value), so a hot group is spread over many tasks.
-"""
+"""Medians, exact or from sketches, and modes of many columns at once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-
-
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
-def values_at_ranks(
-    values: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fraction: float,
-    ranks: Callable[[Column], list[Column]],
-    accuracy: int = DEFAULT_ACCURACY,
-    few_groups: bool = True,
-) -> DataFrame:
-    """Exact values at given ranks of each group's ascending non-null ``value``.
-
-    ``ranks`` maps the group's row count to 0-based rank expressions, which must
-    lie near ``fraction * count`` for large groups. The result has the ``keys``,
-    ``n`` (non-null count) and, for each rank i, ``value_i`` (the value at that
-    rank) and ``below_i`` (how many values are strictly smaller). ``few_groups``
-    says the number of groups is small by construction (a fixed feature list, a
-    label), so the per-group table may be broadcast; otherwise Spark picks the
-    join from measured sizes.
-    """
-    keys = list(keys)
-    v = F.col(value)
-    vals = values.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-    margin = 8.0 / accuracy
-    low_q, high_q = max(0.0, fraction - margin), min(1.0, fraction + margin)
-    whole_group = 4 * accuracy
-
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", [low_q, high_q], accuracy).alias("_bracket"),
-    )
-    stats = stats.select(
-        *keys,
-        "n",
-        F.when(F.col("n") > whole_group, F.col("_bracket")[0]).alias("_lo"),
-        F.when(F.col("n") > whole_group, F.col("_bracket")[1]).alias("_hi"),
-    )
-    tagged = vals.join(_maybe_broadcast(stats, few_groups), keys)
-    lo, hi, x = F.col("_lo"), F.col("_hi"), F.col("_v")
-
-    below_window = tagged.where(lo.isNotNull() & (x < lo)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_below"))
-    in_window = (
-        tagged.where(lo.isNull() | ((x >= lo) & (x <= hi)))
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_window = in_window.withColumn("_cum", F.sum("_c").over(running))
-
-    groups = stats.select(*keys, "n").join(below_window, keys, "left")
-    groups = groups.withColumn("_below", F.coalesce(F.col("_below"), F.lit(0)))
-    rank_cols = ranks(F.col("n"))
-    groups = groups.select(*keys, "n", "_below", *[r.alias(f"_rank_{i}") for i, r in enumerate(rank_cols)])
-
-    joined = in_window.join(_maybe_broadcast(groups, few_groups), keys)
-    start = F.col("_below") + F.col("_cum") - F.col("_c")
-    end = F.col("_below") + F.col("_cum")
-    picks = []
-    for i in range(len(rank_cols)):
-        r = F.col(f"_rank_{i}")
-        hit = (start <= r) & (r < end)
-        picks.append(F.max(F.when(hit, x)).alias(f"value_{i}"))
-        picks.append(F.max(F.when(hit, start)).alias(f"below_{i}"))
-    return joined.groupBy(*keys, "n").agg(*picks)
-
-
-def grouped_exact_median(
-    values: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    accuracy: int = DEFAULT_ACCURACY,
-    few_groups: bool = True,
-    name: str = "median",
-) -> DataFrame:
-    """Exact median of ``value`` per group: the middle value, or the mean of the two middle ones."""
-    picked = values_at_ranks(
-        values,
-        keys,
-        value,
-        0.5,
-        lambda n: [F.floor((n - 1) / 2), F.floor(n / 2)],
-        accuracy=accuracy,
-        few_groups=few_groups,
-    )
-    middle = (F.col("value_0").cast("double") + F.col("value_1").cast("double")) / 2
-    return picked.select(*keys, middle.alias(name))
+from parcelrisk.operators.ranks import grouped_exact_median
 
 
 def _long_format(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -129,12 +23,12 @@ def _all_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "feature string, _pos int")
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: ``feature`` and the exact ``median`` of its non-null values (null if none).
 
     All columns are handled in one pass over a (feature, value) long format.
     """
-    medians = grouped_exact_median(_long_format(df, columns), ["feature"], "value", accuracy=accuracy)
+    medians = grouped_exact_median(_long_format(df, columns), ["feature"], "value")
     return (
         F.broadcast(_all_features(df, columns))
         .join(medians, "feature", "left")

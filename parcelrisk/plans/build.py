@@ -34,12 +34,12 @@ from parcelrisk.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def run_build(spark: SparkSession, tables_dir: str, output_location: str) -> dict:
-    """Build the order table from ``tables_dir`` and write it as the newest version at ``output_location``.
+def run_build(spark: SparkSession, tables_dir: str, output_location: str, csv: bool = False) -> dict:
+    """Build the order table from ``tables_dir`` (Parquet, or CSV exports with ``csv``) and write it as the newest version at ``output_location``.
 
     Returns the build summary: rows, columns, late and on-time counts, late rate.
     """
-    path = write_version(build_table(raw_inputs(spark, tables_dir)), output_location)
+    path = write_version(build_table(raw_inputs(spark, tables_dir, csv)), output_location)
     table = spark.read.parquet(path)
     balance = label_balance(table).first().asDict()
     summary = {

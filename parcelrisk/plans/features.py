@@ -37,7 +37,7 @@ def imputed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default value per feature for completing partial requests."""
-    return feats.baseline_values(feats.imputed_features(order_table(spark, tables_dir)))
+    return feats.baseline_values(feats.feature_frame(order_table(spark, tables_dir)))
 
 
 def route_distance(spark: SparkSession, tables_dir: str) -> DataFrame:

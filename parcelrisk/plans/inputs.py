@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelrisk.operators.orders import RawInputs, build_order_table
 from parcelrisk.session import derived_path, fingerprint
 from parcelrisk.sources.store import latest_version, write_version
-from parcelrisk.sources.tables import read_table, table_path
+from parcelrisk.sources.tables import read_csv_table, read_table, table_path
 
 ORDER_TABLE_INPUTS = [
     "shop_orders",
@@ -25,9 +25,11 @@ ORDER_TABLE_INPUTS = [
 ORDER_TABLE_REVISION = 1
 
 
-def raw_inputs(spark: SparkSession, tables_dir: str) -> RawInputs:
-    """The nine raw tables of ``tables_dir``, bound by column name."""
+def raw_inputs(spark: SparkSession, tables_dir: str, csv: bool = False) -> RawInputs:
+    """The nine raw tables of ``tables_dir``, bound by column name; with ``csv``, from ``<name>.csv`` exports."""
     def read(name: str) -> DataFrame:
+        if csv:
+            return read_csv_table(spark, f"{tables_dir.rstrip('/')}/{name}.csv", name)
         return read_table(spark, tables_dir, name)
 
     return RawInputs(

@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelrisk.operators import reports
 from parcelrisk.plans.build import ORDER_TABLE_SQL
 from parcelrisk.plans.inputs import order_table
+from parcelrisk.sources.sinks import write_json_records
+from parcelrisk.sources.store import new_version_path
+
+
+def run_rankings(spark: SparkSession, tables_dir: str, output_location: str) -> str:
+    """Write the riskiest and the lowest-rated categories as JSON records in rank order; return their new folder."""
+    path = new_version_path(output_location)
+    write_json_records(top_risk_categories(spark, tables_dir), f"{path}/top_risk_categories")
+    write_json_records(low_satisfaction_categories(spark, tables_dir), f"{path}/low_satisfaction_categories")
+    return path
 
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ CLOSED_STATUSES = ["canceled", "unavailable"]
 def table_lookups(table: DataFrame) -> tuple[dict[str, object], DataFrame]:
     """Baseline values (as a dict) and the route table of an order table."""
     baseline = {}
-    for row in feats.baseline_values(feats.imputed_features(table)).collect():
+    for row in feats.baseline_values(feats.feature_frame(table)).collect():
         baseline[row["feature"]] = row["text_value"] if row["text_value"] is not None else row["number_value"]
     return baseline, feats.route_distance(table)
 
@@ -82,7 +82,7 @@ def scenario_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk of every order not yet delivered (and not closed), for proactive follow-up."""
     bundle = load_bundle(spark, ensure_bundle(spark, tables_dir))
-    table = order_table(spark, tables_dir)
-    imputed = feats.imputed_features(table)
-    open_ids = table.where(F.col("delivered_ts").isNull() & ~F.col("order_status").isin(CLOSED_STATUSES)).select("order_id")
-    return score(imputed.join(open_ids, "order_id", "left_semi"), bundle, ["order_id"])
+    is_open = F.col("delivered_ts").isNull() & ~F.col("order_status").isin(CLOSED_STATUSES)
+    open_orders = feats.feature_frame(order_table(spark, tables_dir).where(is_open))
+    # The bundle's baselines of the numeric features are the medians of this order table.
+    return score(feats.impute(open_orders, bundle.baseline), bundle, ["order_id"])

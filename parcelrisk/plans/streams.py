@@ -30,7 +30,7 @@ REJECT_SCHEMA = "request_id bigint, received_at timestamp_ntz, payload string, r
 def _caught_up_outputs(spark: SparkSession, tables_dir: str) -> StreamOutputs:
     bundle_path = ensure_bundle(spark, tables_dir)
     requests_path = table_path(tables_dir, "risk_requests")
-    outputs = StreamOutputs(derived_path(spark, "streams", fingerprint(spark, [requests_path], bundle_path)))
+    outputs = StreamOutputs(derived_path(spark, "scored-requests", fingerprint(spark, [requests_path], bundle_path)))
     run_until_caught_up(start_scoring_streams(spark, requests_path, load_bundle(spark, bundle_path), outputs))
     return outputs
 

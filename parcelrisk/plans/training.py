@@ -83,7 +83,7 @@ def run_training(spark: SparkSession, table: DataFrame, output_location: str, se
     rows = imputed.join(split, "order_id")
     weights = {r[LABEL]: r["weight"] for r in class_weights(rows.select(LABEL, "is_test")).collect()}
     weight = F.when(F.col(LABEL) == 1, F.lit(weights.get(1))).otherwise(F.lit(weights.get(0)))
-    train = rows.where(~F.col("is_test")).withColumn(WEIGHT, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.where(~F.col("is_test")).withColumn(WEIGHT, weight)
     test = rows.where(F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         comparison = train_and_compare(train, test, settings)
@@ -93,10 +93,9 @@ def run_training(spark: SparkSession, table: DataFrame, output_location: str, se
         )
         predictions.write.parquet(f"{path}/test_predictions")
     finally:
-        train.unpersist()
         test.unpersist()
 
-    baseline = feats.baseline_values(imputed)
+    baseline = feats.baseline_values(feats.feature_frame(table))
     routes = feats.route_distance(table)
     save_bundle(spark, path, chosen, comparison.chosen, baseline, routes)
     metrics_frame(spark, comparison).coalesce(1).write.parquet(f"{path}/comparison")

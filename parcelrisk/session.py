@@ -13,7 +13,7 @@ import os
 import tempfile
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK_DIRS: dict[int, str] = {}
 
@@ -52,6 +52,14 @@ def work_dir(spark: SparkSession) -> str:
     return _LOCAL_WORK_DIRS[key]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared work folder, row for row in the same partitions."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def _is_local(path: str) -> bool:
     scheme = urlparse(path).scheme
     return scheme in ("", "file")

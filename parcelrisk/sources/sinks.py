@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_csv_report(df: DataFrame, path: str, order_by: str = "rank") -> None:
@@ -15,12 +14,6 @@ def write_csv_report(df: DataFrame, path: str, order_by: str = "rank") -> None:
     df.coalesce(1).sortWithinPartitions(order_by).write.mode("errorifexists").option("header", True).csv(path)
 
 
-def json_records(df: DataFrame, order_by: str | None = "rank") -> DataFrame:
-    """One JSON object per row (column ``record``), in ``order_by`` order when given."""
-    ordered = df.orderBy(order_by) if order_by else df
-    return ordered.select(F.to_json(F.struct(*df.columns)).alias("record"))
-
-
 def write_json_records(df: DataFrame, path: str, order_by: str | None = "rank") -> None:
     """Write rows as JSON lines, sorted by ``order_by`` when given."""
     ordered = df.coalesce(1).sortWithinPartitions(order_by) if order_by else df

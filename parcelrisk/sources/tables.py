@@ -114,7 +114,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     Columns bind by header name; quoted fields may hold line breaks and doubled
     quotes; a leading byte-order mark is dropped; the usual missing-value tokens
     (``NA``, ``N/A``, ``null``, empty text, ...) become null; text that does not
-    convert to the declared type becomes null instead of failing the job.
+    convert to the declared type becomes null instead of failing the job. One
+    task reads a file, so a large table is best exported as a folder of files.
     """
     raw = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False)
     raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])

@@ -85,12 +85,19 @@ def start_scoring_streams(
     """Start the scores, alerts and rejects streams over the requests under ``requests_path``.
 
     With ``available_now`` the streams process what has arrived and stop;
-    otherwise they keep running on a processing-time trigger.
+    otherwise they keep running on a processing-time trigger. Alerts are read
+    from the written scores, so each request is scored once.
     """
     requests = request_stream(spark, requests_path, files_per_batch)
     scores = scored_stream(requests, bundle)
-    streams = {"scores": scores, "alerts": alert_stream(scores), "rejects": reject_stream(requests)}
-    return [start_stream(frame, name, outputs, available_now, processing_time) for name, frame in streams.items()]
+    started = [
+        start_stream(scores, "scores", outputs, available_now, processing_time),
+        start_stream(reject_stream(requests), "rejects", outputs, available_now, processing_time),
+    ]
+    if available_now:
+        run_until_caught_up(started)
+    written_scores = spark.readStream.schema(scores.schema).parquet(outputs.table("scores"))
+    return [*started, start_stream(alert_stream(written_scores), "alerts", outputs, available_now, processing_time)]
 
 
 def start_stream(

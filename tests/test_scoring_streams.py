@@ -9,9 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from parcelrisk.operators.models import GRADIENT_BOOSTING, RANDOM_FOREST, ModelSettings
+from parcelrisk.operators.models import GRADIENT_BOOSTING, RANDOM_FOREST, ModelSettings, best_model
 from parcelrisk.operators.scoring import REQUEST_KEYS, complete_requests, score
 from parcelrisk.plans.inputs import order_table
+from parcelrisk.plans.scoring import run_batch_scoring
 from parcelrisk.plans.training import run_training
 from parcelrisk.sources.bundle import load_bundle
 from parcelrisk.sources.requests import parse_requests, valid_requests
@@ -50,6 +51,39 @@ def test_bundle_and_reports(spark, bundle_path):
     assert comparison.count() == 2
 
 
+def test_written_metrics_follow_from_the_test_predictions(spark, bundle_path):
+    chosen = spark.read.parquet(f"{bundle_path}/comparison").where("chosen").collect()
+    assert len(chosen) == 1
+    rows = [(r["probability"], r["is_late"]) for r in spark.read.parquet(f"{bundle_path}/test_predictions").collect()]
+    hits = sum(y for p, y in rows if p > 0.5)
+    alerts, late = sum(p > 0.5 for p, _ in rows), sum(y for _, y in rows)
+    assert chosen[0]["precision"] == pytest.approx(hits / alerts if alerts else 0)
+    assert chosen[0]["recall"] == pytest.approx(hits / late)
+    wins = sum((p > q) + 0.5 * (p == q) for p, y in rows for q, z in rows if y and not z)
+    assert chosen[0]["roc_auc"] == pytest.approx(wins / (late * (len(rows) - late)))
+
+
+def test_importance_report_is_ranked(spark, bundle_path):
+    path = f"{bundle_path}/reports/feature_importance"
+    rows = spark.read.csv(path, header=True, schema="rank int, feature string, importance double").collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert rows == sorted(rows, key=lambda r: (-r["importance"], r["feature"]))
+    assert all(r["feature"].startswith(("cat__", "num__")) for r in rows)
+
+
+def test_best_model_has_the_highest_f1_and_ties_go_to_the_first():
+    assert best_model({"a": {"f1": 0.2}, "b": {"f1": 0.3}}) == "b"
+    assert best_model({"a": {"f1": 0.3}, "b": {"f1": 0.3}}) == "a"
+
+
+def test_batch_scoring_writes_records_and_rejects(spark, bundle_path):
+    paths = run_batch_scoring(spark, _made_up_requests(spark), bundle_path, tempfile.mkdtemp(prefix="scores-test-"))
+    records = spark.read.json(paths["scores"]).collect()
+    assert sorted(r["request_id"] for r in records) == [0, 0, 1, 2]
+    assert all(0 <= r["delay_probability"] <= 1 for r in records)
+    assert sorted(r["request_id"] for r in spark.read.parquet(paths["rejects"]).collect()) == [3, 9]
+
+
 def test_stream_equals_batch(spark, bundle_path):
     bundle = load_bundle(spark, bundle_path)
     requests = _made_up_requests(spark)
@@ -69,6 +103,7 @@ def test_stream_equals_batch(spark, bundle_path):
     assert len(rows(batch)) == 4
     rejects = read_output(spark, outputs, "rejects", "request_id bigint, received_at timestamp_ntz, payload string, reject_reason string")
     assert sorted(r["request_id"] for r in rejects.collect()) == [3, 9]
+    assert rows(read_output(spark, outputs, "alerts", schema)) == [r for r in rows(batch) if r[2] != "low"]
 
     # Running again resumes from the checkpoints: nothing is scored twice.
     run_until_caught_up(start_scoring_streams(spark, f"{folder}/risk_requests.parquet", bundle, outputs))

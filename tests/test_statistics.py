@@ -6,11 +6,23 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from parcelrisk.operators.metrics import exact_roc_auc
+from parcelrisk.operators.metrics import auc_of_counts, exact_roc_auc
+from parcelrisk.operators.ranks import grouped_exact_median
 from parcelrisk.operators.split import split_quotas, stratified_split
-from parcelrisk.operators.stats import exact_medians, grouped_approx_median, grouped_exact_median, modes
+from parcelrisk.operators.stats import exact_medians, grouped_approx_median, modes
+
+
+@pytest.fixture(params=["true", "false"], ids=["one range", "several ranges"])
+def ranges(spark, request):
+    """Small inputs fit one sorted range; without coalescing they are cut into several, as large ones are."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
 
 
 def _grouped_rows(seed: int = 7):
@@ -27,11 +39,10 @@ def _grouped_rows(seed: int = 7):
     return rows
 
 
-@pytest.mark.parametrize("accuracy", [10, 200, 10_000])
-def test_grouped_exact_median_matches_numpy(spark, accuracy):
+def test_grouped_exact_median_matches_numpy(spark, ranges):
     rows = _grouped_rows()
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r["k"]: r["median"] for r in grouped_exact_median(df, ["k"], "v", accuracy=accuracy, few_groups=False).collect()}
+    got = {r["k"]: r["median"] for r in grouped_exact_median(df, ["k"], "v").collect()}
     expected = {}
     for k in {k for k, _ in rows}:
         values = [v for kk, v in rows if kk == k and v is not None]
@@ -40,10 +51,18 @@ def test_grouped_exact_median_matches_numpy(spark, accuracy):
     assert {k: v for k, v in got.items() if v is not None} == pytest.approx(expected)
 
 
-def test_exact_medians_of_columns(spark):
+def test_medians_of_large_and_small_groups(spark, ranges):
+    values = np.random.default_rng(5).normal(size=120_010)
+    groups = np.where(np.arange(len(values)) < 120_000, "large", "small")
+    df = spark.createDataFrame(pd.DataFrame({"k": groups, "v": values}))
+    got = {r["k"]: r["median"] for r in grouped_exact_median(df, ["k"], "v").collect()}
+    assert got == {"large": np.median(values[:120_000]), "small": np.median(values[120_000:])}
+
+
+def test_exact_medians_of_columns(spark, ranges):
     rows = [(float(i % 17), None if i % 5 == 0 else float(i), None) for i in range(501)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
-    got = {r["feature"]: r["median"] for r in exact_medians(df, ["a", "b", "c"], accuracy=10).collect()}
+    got = {r["feature"]: r["median"] for r in exact_medians(df, ["a", "b", "c"]).collect()}
     assert got["a"] == float(np.median([r[0] for r in rows]))
     assert got["b"] == float(np.median([r[1] for r in rows if r[1] is not None]))
     assert got["c"] is None
@@ -65,7 +84,7 @@ def test_modes_break_ties_to_smallest(spark):
     assert got == {"p": "a", "q": "x"}
 
 
-def test_stratified_split_is_exact_and_repeatable(spark):
+def test_stratified_split_is_exact_and_repeatable(spark, ranges):
     rng = random.Random(3)
     rows = [(f"o{i:05d}", 1 if rng.random() < 0.07 else 0) for i in range(4001)]
     df = spark.createDataFrame(rows, "order_id string, is_late int")
@@ -79,12 +98,12 @@ def test_stratified_split_is_exact_and_repeatable(spark):
     assert sum(1 for o, y in rows if y == 1 and first[o]) == test_pos
 
 
-def test_roc_auc_matches_pair_count(spark):
+def test_roc_auc_matches_pair_count(spark, ranges):
     rng = random.Random(11)
     rows = [(round(rng.random(), 2), 1 if rng.random() < 0.3 else 0) for _ in range(700)]
     rows += [(None, 1), (0.5, None)]
     df = spark.createDataFrame(rows, "s double, is_late int")
-    got = exact_roc_auc(df, "s", buckets=8).first()["roc_auc"]
+    got = exact_roc_auc(df, "s").first()["roc_auc"]
     pos = [s for s, y in rows if y == 1 and s is not None]
     neg = [s for s, y in rows if y == 0 and s is not None]
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
@@ -94,3 +113,10 @@ def test_roc_auc_matches_pair_count(spark):
 def test_roc_auc_null_when_one_class(spark):
     df = spark.createDataFrame([(0.1, 0), (0.2, 0)], "s double, is_late int")
     assert exact_roc_auc(df, "s").first()["roc_auc"] is None
+
+
+def test_roc_auc_of_more_pairs_than_a_long_holds(spark):
+    many = 5_000_000_000
+    counts = [(0.2, 0, many, 0), (0.5, many, many, many)]
+    df = spark.createDataFrame(counts, "_s double, _pos long, _neg long, below long")
+    assert auc_of_counts(df).first()["roc_auc"] == pytest.approx(0.75)
