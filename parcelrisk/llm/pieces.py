@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 CHUNKS_KEPT = 400_000
 CHECK_EVERY = 64
+TAIL = 3
 
 
 class PieceCoder:
@@ -29,11 +32,13 @@ class PieceCoder:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.pieces, self.byte_ids = pieces, byte_ids
+        self.ranks = {piece: -score for piece, (_, score) in pieces.items()}
         self.longest = max(map(len, pieces), default=1)
-        # By its last two characters, how long a piece can be.
-        self.reach: dict[str, int] = {}
+        # By its last characters, how long a piece can be, longest first.
+        sizes: dict[str, set[int]] = {}
         for piece in pieces:
-            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
+            sizes.setdefault(piece[-TAIL:], {*range(1, TAIL)}).add(len(piece))
+        self.sizes = {tail: sorted(found, reverse=True) for tail, found in sizes.items() if len(tail) == TAIL}
         texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in pieces.items()} | {b: bytes([n]) for n, b in enumerate(byte_ids)}
         # The bytes of all pieces in the order of their ids, and where each id's bytes end; the last id stands for all without a piece.
         in_order = [texts.get(i, b"") for i in range(max(texts) + 2)]
@@ -52,13 +57,18 @@ class PieceCoder:
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text, by merging the best neighbours until none are left."""
-        parts = list(text)
-        while True:
-            scores = [(-self.pieces[a + b][1], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.pieces]
-            if not scores:
-                return parts
-            i = min(scores)[1]
+        parts, rank = list(text), self.ranks.get
+        # What each neighbouring pair would become ranks here; a merge changes only the pairs beside it.
+        pairs = [rank(a + b, inf) for a, b in pairwise(parts)]
+        while pairs and (best := min(pairs)) < inf:
+            i = pairs.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i > 0:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], inf)
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], inf)
+        return parts
 
     def fits(self, before: str, piece: str) -> bool:
         """True if the two pieces would stay as they are beside each other."""
@@ -66,18 +76,21 @@ class PieceCoder:
         if found is None:
             if len(self._fits) > 4 * CHUNKS_KEPT:
                 self._fits.clear()
-            found = self._fits[before, piece] = self.merged(before + piece) == [before, piece]
+            found = self._fits[before, piece] = before + piece not in self.pieces and self.merged(before + piece) == [before, piece]
         return found
 
     def segment(self, text: str) -> Iterator[str]:
         """The pieces of a text in which spaces are ``SPACE``; characters without a piece come alone."""
         done, last = 0, [""]  # last[i] ends at place done + i
+        pieces, sizes, fits, short = self.pieces, self.sizes, self.fits, range(TAIL - 1, 0, -1)
         for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.reach.get(text[max(0, end - 2) : end], 1)), end):
-                piece = text[start:end]
-                if piece in self.pieces or end - start == 1:
-                    before = last[start - done]
-                    if before is not None and (start == 0 or self.fits(before, piece)):
+            for size in sizes.get(text[max(0, end - TAIL) : end], short):
+                if size > end - done:
+                    continue
+                piece = text[end - size : end]
+                if piece in pieces or size == 1:
+                    before = last[end - size - done]
+                    if before is not None and (size == end or fits(before, piece)):
                         last.append(piece)
                         break
             else:
@@ -107,11 +120,11 @@ class PieceCoder:
         text = chunk if chunk[:1] == "\n" else " " + chunk
         ids = []
         # The mark itself has no piece of its own here: as bytes it is told from a space.
-        for part in re.split(f"({SPACE})", text):
+        for part in re.split(f"({SPACE})", text) if SPACE in text else [text]:
             for piece in [part] if part == SPACE else self.segment(part.replace(" ", SPACE)):
                 known = self.pieces.get(piece) if part != SPACE else None
                 ids += [known[0]] if known else [self.byte_ids[b] for b in piece.encode()]
-        return np.array(ids, dtype=np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as 32-bit numbers. A space is put before the text; an empty text has no ids."""
