@@ -1,9 +1,8 @@
 """Completing partial requests, what-if scenario grids and risk scoring with a saved bundle.
 
-Scoring is row-wise: two lookups (the route table, broadcast when its recorded
-size allows, and the baseline values, applied as literals) and the pipeline's
-transform, so requests are never shuffled and the same code serves batch and
-streaming inputs.
+Scoring is row-wise: a join with the small route table, the baseline values as
+literals, and the pipeline's transform. The same code serves batch and streaming
+inputs.
 """
 
 from __future__ import annotations
@@ -29,8 +28,7 @@ def complete_requests(
 
     Each field defaults on its own (a given total price leaves the average price
     and payment value at their defaults); a given 0 is a value. ``routes`` is
-    (seller_state, customer_state, median_distance), already wrapped in a
-    broadcast hint by the caller when its size allows.
+    (seller_state, customer_state, median_distance).
     """
     route = routes.select(*ROUTE_KEYS, F.col("median_distance").alias("_route_distance"))
     joined = requests.join(route, ROUTE_KEYS, "left")
