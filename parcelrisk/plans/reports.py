@@ -11,10 +11,10 @@ from parcelrisk.sources.sinks import write_json_records
 from parcelrisk.sources.store import new_version_path
 
 
-def run_rankings(spark: SparkSession, tables_dir: str, output_location: str) -> str:
-    """Write the riskiest and the lowest-rated categories as JSON records in rank order; return their new folder."""
+def run_rankings(spark: SparkSession, tables_dir: str, output_location: str, limit: int = 10) -> str:
+    """Write the ``limit`` riskiest and the lowest-rated categories as JSON records in rank order; return their new folder."""
     path = new_version_path(output_location)
-    write_json_records(top_risk_categories(spark, tables_dir), f"{path}/top_risk_categories")
+    write_json_records(reports.top_risk_categories(order_table(spark, tables_dir), limit), f"{path}/top_risk_categories")
     write_json_records(low_satisfaction_categories(spark, tables_dir), f"{path}/low_satisfaction_categories")
     return path
 
@@ -29,9 +29,9 @@ def category_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.category_risk(order_table(spark, tables_dir))
 
 
-def top_risk_categories(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
-    """Categories with at least 30 orders that are late most often (rounded for display)."""
-    return reports.top_risk_categories(order_table(spark, tables_dir), limit=limit)
+def top_risk_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten categories with at least 30 orders that are late most often (rounded for display)."""
+    return reports.top_risk_categories(order_table(spark, tables_dir))
 
 
 def low_satisfaction_categories(spark: SparkSession, tables_dir: str) -> DataFrame:

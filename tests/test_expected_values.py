@@ -11,6 +11,7 @@ from parcelrisk.operators.reports import top_risk_categories
 from parcelrisk.operators.scoring import scenario_grid
 from parcelrisk.operators.stats import modes
 from parcelrisk.plans.build import run_build
+from parcelrisk.plans.reports import run_rankings
 from parcelrisk.sources.sinks import write_json_records
 
 ESTIMATE = "2018-01-20 00:00:00"
@@ -115,3 +116,9 @@ def test_ranking_needs_thirty_orders_and_is_written_in_order(spark, tmp_path):
         '{"rank":1,"category":"late","late_rate":1.0,"orders":30,"avg_review_score":2.0}',
         '{"rank":2,"category":"on time","late_rate":0.0,"orders":30,"avg_review_score":4.0}',
     ]
+
+
+def test_rankings_job_writes_both_rankings(spark, data_root, tmp_path):
+    path = run_rankings(spark, f"{data_root}/sf0.001", str(tmp_path), limit=1)
+    assert [r["rank"] for r in spark.read.json(f"{path}/top_risk_categories").collect()] == [1]
+    assert spark.read.json(f"{path}/low_satisfaction_categories").count() > 0
