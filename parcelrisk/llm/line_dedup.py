@@ -3,14 +3,16 @@
 Lines are hashed, and each stretch of at least ``min_chars`` characters of whole lines elects its
 smallest line hash as a fingerprint, so two texts that share such a stretch share a fingerprint.
 Only stretches around fingerprints that occur at several places go on; there the match extends
-from the fingerprint to both ends of the stretch. Overlapping matches join into the whole run.
+from the fingerprint to both ends of the stretch. Stretches are taken from each line onwards and
+back from each line, so those of a repeated run reach its first and its last line, and overlapping
+matches join into the whole run.
 The first place of a stretch is found by aggregation, so a line that a third of all documents
 hold never meets its copies in pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelrisk.llm.frames import written
@@ -21,7 +23,7 @@ DOC = ["doc_id", "text_code"]
 
 
 def stretches(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The shortest stretch of ``min_chars`` characters or more from each line that is not blank.
+    """The shortest stretches of ``min_chars`` characters or more that begin or end at a line that is not blank.
 
     Columns: ``doc_id``, ``text_code``, ``first`` and ``last`` line (from 0), ``mark`` (the elected
     fingerprint), ``mark_line``, and ``code`` and ``chars`` that stand for the whole wording.
@@ -33,27 +35,38 @@ def stretches(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         .where("chars > 0")
         .distinct()
     )
-    before = Window.partitionBy(*DOC).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = Window.partitionBy(*DOC).orderBy("start").rangeBetween(0, min_chars - 1)
-    return (
-        lines.withColumn("start", F.coalesce(F.sum("chars").over(before), F.lit(0)))
-        .select(
-            *DOC,
-            F.col("pos").alias("first"),
-            F.max("pos").over(ahead).alias("last"),
-            F.min(F.struct("hash", "pos")).over(ahead).alias("mark"),
-            F.xxhash64(F.collect_list("hash").over(ahead)).alias("code"),
-            F.sum("chars").over(ahead).alias("chars"),
+    text = Window.partitionBy(*DOC)
+    onwards = text.orderBy("start").rangeBetween(0, min_chars - 1)
+    back = text.orderBy("end").rangeBetween(1 - min_chars, 0)
+
+    def stretch(lines: WindowSpec) -> Column:
+        return F.struct(
+            F.min("pos").over(lines).alias("first"),
+            F.max("pos").over(lines).alias("last"),
+            F.min(F.struct("hash", "pos")).over(lines).alias("mark"),
+            F.xxhash64(F.collect_list("hash").over(lines)).alias("code"),
+            F.sum("chars").over(lines).alias("chars"),
         )
-        .where(F.col("chars") >= min_chars)
-        .select(*DOC, "first", "last", F.col("mark.hash").alias("mark"), F.col("mark.pos").alias("mark_line"), "code", "chars")
+
+    # A stretch that is too short without its last line is also the one from its first line onwards.
+    found = F.array(
+        F.when(F.col("onwards.chars") >= min_chars, F.col("onwards")),
+        F.when(F.col("back.chars") - F.col("chars") >= min_chars, F.col("back")),
+    )
+    return (
+        lines.withColumn("end", F.sum("chars").over(text.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("start", F.col("end") - F.col("chars"))
+        .select(*DOC, "chars", stretch(onwards).alias("onwards"), stretch(back).alias("back"))
+        .select(*DOC, F.explode(found).alias("found"))
+        .where("found is not null")
+        .select(*DOC, "found.first", "found.last", F.col("found.mark.hash").alias("mark"), F.col("found.mark.pos").alias("mark_line"), "found.code", "found.chars")
     )
 
 
 def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id``, ``text_code`` and the sorted array ``lines`` of each document that has lines to delete.
 
-    A line goes if it lies in a stretch that also begins at an earlier place: in a document with a
+    A line goes if it lies in a stretch that also stands at an earlier place: in a document with a
     smaller id (null comes first), or further up in the same one.
     """
     found = written(stretches(documents, min_chars), "line-stretches")

@@ -1,4 +1,4 @@
-"""Deleted lines against a search for the same stretch at every earlier place."""
+"""Deleted lines against a search for the same run, of any length, at every earlier place."""
 
 from __future__ import annotations
 
@@ -16,6 +16,9 @@ DOCS = [
     (8, "x" * 50_000 + "\nnew"),
     (9, "x" * 50_000),
     (2, "intro\nfirst line of text\nshort\nother"),
+    (10, "a long paragraph\nend\n\nof it\n"),
+    (11, "a long paragraph\nend\n\nof it\n"),
+    (12, "new\na long paragraph\nend\nof\nit"),
 ]
 
 
@@ -26,15 +29,14 @@ def _expected(min_chars):
             kept[doc] = None
             continue
         lines, gone = text.split("\n"), set()
-        for i in range(len(lines)):
-            run, j = [], i
-            while j < len(lines) and sum(map(len, run)) < min_chars:
-                run += [lines[j].rstrip()] if lines[j].strip() else []
-                j += 1
-            if lines[i].strip() and sum(map(len, run)) >= min_chars:
-                if tuple(run) in seen:
-                    gone.update(k for k in range(i, j) if lines[k].strip())
-                seen.add(tuple(run))
+        filled = [(k, line.rstrip()) for k, line in enumerate(lines) if line.strip()]
+        for i in range(len(filled)):
+            runs = [filled[i:j] for j in range(i + 1, len(filled) + 1)]
+            for run in runs:
+                wording = tuple(line for _, line in run)
+                if sum(map(len, wording)) >= min_chars:
+                    gone.update(range(run[0][0], run[-1][0] + 1) if wording in seen else [])
+                    seen.add(wording)
         kept[doc] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
     return kept
 
@@ -44,6 +46,7 @@ def test_later_runs_go_whole(spark):
     rows = drop_repeated_lines(docs, min_chars=10).collect()
     expected = _expected(10)
     assert expected[5] == "same same same" and expected[9] == ""
+    assert not expected[11].strip() and expected[12] == "new\nof\nit"
     assert sorted((r.doc_id, r.text or "") for r in rows) == sorted((i, expected[i] or "") for i, _ in DOCS)
     assert [r.text for r in rows if r.doc_id == 7] == [None]
 
