@@ -1,7 +1,7 @@
 """Hashed n-gram indicators of texts, and linear models over them.
 
-A model is fitted on a bounded sample of labelled rows, spread over tasks of a few thousand rows
-each; the tasks' weights are averaged. It then scores any number of texts where they are stored.
+A model is fitted on a bounded sample of labelled rows, by one task or by several whose weights are
+averaged. It then scores any number of texts where they are stored.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 20
-# Most labelled rows that a model is fitted on, and most that one task takes.
+# Most labelled rows that a model is fitted on, and most that one task takes unless told otherwise.
 TRAINING_ROWS = 20_000
 ROWS_A_TASK = 5_000
 STEM_BYTES = 4
@@ -119,15 +119,16 @@ def sigmoid(x):
 Learner = Callable[[list[np.ndarray], np.ndarray], tuple[np.ndarray, float]]
 
 
-def fit(documents: DataFrame, labels: DataFrame, learner: Learner, lower: bool, levelled: bool, training_rows: int = TRAINING_ROWS) -> LinearModel:
+def fit(documents: DataFrame, labels: DataFrame, learner: Learner, lower: bool, levelled: bool, training_rows: int = TRAINING_ROWS, rows_a_task: int = ROWS_A_TASK) -> LinearModel:
     """Fit ``learner`` on the texts that ``labels`` (``doc_id``, ``label`` 0 or 1) marks.
 
     With more than ``training_rows`` labels, about that many are taken, chosen by a hash of the id.
-    Null labels are left out. Without any label every text scores 0.5.
+    Null labels are left out. Without any label every text scores 0.5. Above ``rows_a_task`` labels
+    several tasks learn from a part each, and their weights are averaged.
     """
     known = labels.where("label is not null and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
     total = known.count()
-    tasks = max(1, ceil(min(total, training_rows) / ROWS_A_TASK))
+    tasks = max(1, ceil(min(total, training_rows) / rows_a_task))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     chosen = known.where(draw < 1_000_000 * training_rows / max(total, 1)).withColumn("task", F.pmod(draw, F.lit(tasks)).cast("int"))
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("task", "doc_id", "text", "label")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from parcelrisk.llm.ngrams import BITS, LinearModel, fit, sigmoid
+from parcelrisk.llm.ngrams import BITS, TRAINING_ROWS, LinearModel, fit, sigmoid
 
 RATE = 2.0
 RATE_OFFSET = 1.0
@@ -44,7 +44,8 @@ def learn(features: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, f
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> LinearModel:
     """A model of the texts that ``labels`` (``doc_id``, ``label``) calls toxic (1) or not (0)."""
-    return fit(documents, labels, learn, lower=True, levelled=False)
+    # One task for the whole sample: the penalty acts in full on each part, so parts would miss rarer wording.
+    return fit(documents, labels, learn, lower=True, levelled=False, rows_a_task=TRAINING_ROWS)
 
 
 def drop_toxic(documents: DataFrame, model: LinearModel, threshold: float = THRESHOLD) -> DataFrame:

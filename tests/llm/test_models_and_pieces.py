@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import sentencepiece
 
+from parcelrisk.llm.ngrams import per_text
 from parcelrisk.llm.pieces import PieceCoder, decode_documents, default_model, encode_documents
 from parcelrisk.llm.quality import quality_model
-from parcelrisk.llm.toxicity import drop_toxic, toxicity_model
+from parcelrisk.llm.toxicity import drop_toxic, learn, toxicity_model
 
 ODD = ["", " ", "  two  spaces ", "\n", "a\n\nb ", "日本語", "x" * 5000, "▁ mark▁", "é́ 𝄞\t", "ab" * 3000]
 
@@ -31,6 +33,17 @@ def test_toxic_texts_go_and_others_stay(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, y in rows if not y} | {900, 901}
 
 
+def test_one_model_learns_from_all_labelled_texts(spark):
+    rng = random.Random(4)
+    # Made-up words; the label hangs on one of them.
+    texts = [" ".join(rng.choice("abcdefghijkl") * 3 for _ in range(6)) for _ in range(6000)]
+    labels = [int("aaa" in t) for t in texts]
+    docs = spark.createDataFrame(list(zip(range(6000), texts, labels)), "doc_id long, text string, label int")
+    weights, constant = learn(list(per_text([t.encode() for t in texts])), np.array(labels))
+    model = toxicity_model(docs, docs.select("doc_id", "label"))
+    assert np.allclose(model.weights, weights, atol=1e-5) and np.isclose(model.constant, constant)
+
+
 def test_quality_separates_held_out_texts(spark):
     rows = list(_texts(random.Random(2), "!!!"))
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
