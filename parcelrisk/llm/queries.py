@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelrisk.llm import decontamination, licenses, line_dedup, pieces, quality, sharding, simhash, suffix_dedup, toxicity, vector_search
+from parcelrisk.llm import clustering, decontamination, licenses, line_dedup, pieces, quality, sharding, simhash, suffix_dedup, toxicity, vector_search
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -97,3 +99,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth id."""
     vectors = vector_search.whole_vectors(_table(spark, tables_dir, "embeddings"))
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 40 centroids of each embedding, with the spread of its cluster and a hash of the centroid."""
+    vectors = vector_search.whole_vectors(_table(spark, tables_dir, "embeddings")).where(F.size("vector") == 64)
+    assigned, centroids = clustering.cluster(vectors, k=40, rounds=5, seed=2)
+    hashes = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    spread = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    spread = spread.join(spread.agg(F.sum("cluster_inertia").alias("inertia")))
+    # Both tables have one row for each centroid.
+    about = F.broadcast(spread.join(spark.createDataFrame(hashes, "cluster int, centroid_sha256 string"), "cluster"))
+    return assigned.join(about, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
