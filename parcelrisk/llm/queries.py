@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelrisk.llm import clustering, decontamination, licenses, line_dedup, pieces, quality, sharding, simhash, suffix_dedup, toxicity, vector_search
+from parcelrisk.llm import clustering, decontamination, licenses, line_dedup, pieces, prefix_trie, quality, sharding, simhash, suffix_dedup, toxicity, vector_search
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -111,3 +111,14 @@ def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Both tables have one row for each centroid.
     about = F.broadcast(spread.join(spark.createDataFrame(hashes, "cluster int, centroid_sha256 string"), "cluster"))
     return assigned.join(about, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The prefix trie of conversations: who shares each opening, its size, the words saved by storing it once, and a hash of those that end there."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    ends = prefix_trie.joined_hashes(trie.ends, ["conv_id", "depth"], "member_id", "ends_sha256")
+    return trie.nodes.join(ends, ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_words").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
