@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelrisk.llm import clustering, decontamination, licenses, line_dedup, pieces, prefix_trie, quality, sharding, simhash, suffix_dedup, toxicity, vector_search
+from parcelrisk.llm import clustering, decontamination, licenses, line_dedup, pages, pieces, prefix_trie, quality, sharding, simhash, suffix_dedup, toxicity, vector_search
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -122,3 +122,8 @@ def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) ->
         F.col("saved_words").alias("saved_tokens"),
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    return pages.main_texts(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
