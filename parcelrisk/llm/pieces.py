@@ -14,7 +14,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from itertools import pairwise
-from math import inf
+from math import inf, nextafter
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +22,29 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
+# Chunks seen before whose ids a worker keeps: at most 64 characters each, about 100 MB in all.
 CHUNKS_KEPT = 400_000
+CHUNK_CHARS = 64
 CHECK_EVERY = 64
 TAIL = 3
+SHORT = range(TAIL - 1, 0, -1)
+
+# Left part, right part, rank, and the next higher number.
+Merge = tuple[str, str, float, float]
 
 
 class PieceCoder:
     """Encoder and decoder for one vocabulary: piece texts with their ids and ranks, and ids of single bytes."""
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
+    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], parts: dict[str, Merge] | None = None):
         self.pieces, self.byte_ids = pieces, byte_ids
         self.ranks = {piece: -score for piece, (_, score) in pieces.items()}
         self.longest = max(map(len, pieces), default=1)
+        # The last merge of each piece; a piece that merges never make has none.
+        self.parts = {p: made for p in pieces if (made := self.last_merge(p))} if parts is None else parts
         # By its last characters, how long a piece can be, longest first.
         sizes: dict[str, set[int]] = {}
-        for piece in pieces:
+        for piece in self.parts:
             sizes.setdefault(piece[-TAIL:], {*range(1, TAIL)}).add(len(piece))
         self.sizes = {tail: sorted(found, reverse=True) for tail, found in sizes.items() if len(tail) == TAIL}
         texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in pieces.items()} | {b: bytes([n]) for n, b in enumerate(byte_ids)}
@@ -45,8 +53,8 @@ class PieceCoder:
         self.piece_bytes = np.frombuffer(b"".join(in_order), dtype=np.uint8)
         self.piece_sizes = np.array([len(t) for t in in_order])
         self.piece_ends = np.cumsum(self.piece_sizes)
-        self._fits: dict[tuple[str, str], bool] = {}
-        self._chunks: dict[str, bytes] = {}
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, model_file: str) -> PieceCoder:
@@ -55,62 +63,75 @@ class PieceCoder:
         plain = [i for i in range(model.vocab_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         return cls({model.id_to_piece(i): (i, model.get_score(i)) for i in plain}, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text, by merging the best neighbours until none are left."""
-        parts, rank = list(text), self.ranks.get
-        # What each neighbouring pair would become ranks here; a merge changes only the pairs beside it.
-        pairs = [rank(a + b, inf) for a, b in pairwise(parts)]
-        while pairs and (best := min(pairs)) < inf:
-            i = pairs.index(best)
+    def last_merge(self, text: str) -> Merge | None:
+        """The merge that completes ``text`` when the best neighbours are merged one by one; None if none does."""
+        parts, made = list(text), None
+        while len(parts) > 1:
+            rank, i = min((self.ranks.get(a + b, inf), i) for i, (a, b) in enumerate(pairwise(parts)))
+            if rank == inf:
+                return None
+            made = (parts[i], parts[i + 1], rank, nextafter(rank, inf))
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del pairs[i]
-            if i > 0:
-                pairs[i - 1] = rank(parts[i - 1] + parts[i], inf)
-            if i < len(pairs):
-                pairs[i] = rank(parts[i] + parts[i + 1], inf)
-        return parts
+        return made
 
     def fits(self, before: str, piece: str) -> bool:
-        """True if the two pieces would stay as they are beside each other."""
-        found = self._fits.get((before, piece))
-        if found is None:
-            if len(self._fits) > 4 * CHUNKS_KEPT:
-                self._fits.clear()
-            found = self._fits[before, piece] = before + piece not in self.pieces and self.merged(before + piece) == [before, piece]
-        return found
+        """True if the two pieces would stay as they are beside each other.
+
+        Their merges are undone from the latest on. Neither piece came about if, at any time, what
+        stood on both sides of the boundary would have merged before the next merge on its own side.
+        """
+        rank, parts, until = self.ranks.get, self.parts.get, inf
+        left, right = parts(before), parts(piece)
+        while rank(before + piece, inf) >= until:
+            if left and (not right or left[2] > right[2]):
+                before, until = left[1], left[2]
+                left = parts(before)
+            elif right:
+                # Of equal merges the one further left comes first, and that is the one across.
+                piece, until = right[0], right[3]
+                right = parts(piece)
+            else:
+                return True
+        return False
+
+    def _last_piece(self, text: str, end: int, last: dict[int, str | None]) -> str | None:
+        """The last piece of the best path to ``end``, None if no path ends there; ``last`` keeps those of all places asked for."""
+        parts = self.parts
+        for size in self.sizes.get(text[end - TAIL : end] if end >= TAIL else text[:end], SHORT):
+            start = end - size
+            if start < 0:
+                continue
+            piece = text[start:end]
+            if size == 1 or piece in parts:
+                before = last[start] if start in last else self._last_piece(text, start, last)
+                if before is not None and (start == 0 or self.fits(before, piece)):
+                    last[end] = piece
+                    return piece
+        last[end] = None
+        return None
 
     def segment(self, text: str) -> Iterator[str]:
         """The pieces of a text in which spaces are ``SPACE``; characters without a piece come alone."""
-        done, last = 0, [""]  # last[i] ends at place done + i
-        pieces, sizes, fits, short = self.pieces, self.sizes, self.fits, range(TAIL - 1, 0, -1)
-        for end in range(1, len(text) + 1):
-            for size in sizes.get(text[max(0, end - TAIL) : end], short):
-                if size > end - done:
-                    continue
-                piece = text[end - size : end]
-                if piece in pieces or size == 1:
-                    before = last[end - size - done]
-                    if before is not None and (size == end or fits(before, piece)):
-                        last.append(piece)
-                        break
-            else:
-                last.append(None)
-            if end % CHECK_EVERY == 0:
-                # Paths that can go on end at most a piece's length back; their last common boundary is final.
-                open_paths = {i for i in range(max(0, end - done - self.longest + 1), end - done + 1) if last[i] is not None}
-                while len(open_paths) > 1:
-                    i = max(open_paths)
-                    open_paths.remove(i)
-                    open_paths.add(max(0, i - len(last[i])))
-                common = open_paths.pop()
-                yield from self._path(last, common)
-                done, last = done + common, last[common:]
-        yield from self._path(last, len(last) - 1)
+        done, last = 0, {0: ""}
+        for end in range(CHECK_EVERY, len(text), CHECK_EVERY):
+            # Paths that can go on end at most a piece's length back; their last common boundary is final.
+            ends = range(max(done, end - self.longest + 1), end + 1)
+            open_paths = {i for i in ends if (last[i] if i in last else self._last_piece(text, i, last)) is not None}
+            while len(open_paths) > 1:
+                i = max(open_paths)
+                open_paths.remove(i)
+                open_paths.add(max(done, i - len(last[i])))
+            common = open_paths.pop()
+            yield from self._path(last, done, common)
+            done, last = common, {i: piece for i, piece in last.items() if i >= common}
+        if len(text) not in last:
+            self._last_piece(text, len(text), last)
+        yield from self._path(last, done, len(text))
 
     @staticmethod
-    def _path(last: list[str | None], end: int) -> list[str]:
+    def _path(last: dict[int, str | None], start: int, end: int) -> list[str]:
         path = []
-        while end > 0:
+        while end > start:
             path.append(last[end])
             end -= len(last[end])
         return path[::-1]
@@ -136,15 +157,18 @@ class PieceCoder:
             chunks = [c[1:] if c[0] == " " else c for c in re.findall(r"\n[^ \n]*| +[^ \n]*", " " + text)]
         else:
             chunks = spaced.split(" ")
-        kept, out = self._chunks, []
+        out = []
         for chunk in chunks:
-            ids = kept.get(chunk)
+            ids = self._recent.get(chunk)
             if ids is None:
-                if len(kept) >= CHUNKS_KEPT:
-                    kept.clear()
-                ids = self._chunk(chunk)
-                if len(chunk) <= 64:
-                    kept[chunk] = ids
+                ids = self._older.get(chunk)
+                if ids is None:
+                    ids = self._chunk(chunk)
+                if len(chunk) <= CHUNK_CHARS:
+                    if len(self._recent) >= CHUNKS_KEPT // 2:
+                        # Those not asked for since the last time go.
+                        self._older, self._recent = self._recent, {}
+                    self._recent[chunk] = ids
             out.append(ids)
         return b"".join(out)
 
@@ -160,7 +184,10 @@ class PieceCoder:
 
 def default_model() -> str:
     """The byte-pair model in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("name a SentencePiece model file, or set TOKENIZER_DIR to the folder that holds piece_bpe_32k.model")
+    return os.path.join(folder, "piece_bpe_32k.model")
 
 
 _CODERS: dict[str, PieceCoder] = {}
@@ -177,7 +204,7 @@ def encode_documents(documents: DataFrame, model_file: str | None = None) -> Dat
     """``doc_id`` and ``ids`` (array of int) of every row; null for a null text. Other columns are ignored."""
     name = model_file or default_model()
     coder = PieceCoder.load(name)
-    shared = documents.sparkSession.sparkContext.broadcast((coder.pieces, coder.byte_ids))
+    shared = documents.sparkSession.sparkContext.broadcast((coder.pieces, coder.byte_ids, coder.parts))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _coder(name, shared)
@@ -197,7 +224,7 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataF
     """``encoded`` with the ``text`` of its ``ids``; null for null. A column ``text`` is replaced."""
     name = model_file or default_model()
     coder = PieceCoder.load(name)
-    shared = encoded.sparkSession.sparkContext.broadcast((coder.pieces, coder.byte_ids))
+    shared = encoded.sparkSession.sparkContext.broadcast((coder.pieces, coder.byte_ids, coder.parts))
     rest = encoded.drop("text")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
