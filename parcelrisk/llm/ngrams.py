@@ -1,14 +1,13 @@
 """Hashed n-gram indicators of texts, and linear models over them.
 
-A model is fitted on a bounded sample of labelled rows, by one task or by several whose weights are
-averaged. It then scores any number of texts where they are stored.
+Features are extracted where the texts are stored. One task fits a model on those of a bounded sample
+of labelled rows. The model then scores any number of texts, again where they are stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 20
-# Most labelled rows that a model is fitted on, and most that one task takes unless told otherwise.
+# Most labelled rows that a model is fitted on.
 TRAINING_ROWS = 20_000
-ROWS_A_TASK = 5_000
 STEM_BYTES = 4
 BYTES_AT_ONCE = 1 << 20
+ROWS_AT_ONCE = 200
 
 _RNG = np.random.default_rng(17)
 _BYTE_CODES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -60,7 +59,7 @@ def indicators(texts: list[bytes], bits: int = BITS) -> tuple[np.ndarray, np.nda
     owner, code = (np.concatenate(p) for p in zip(*parts))
     code = (code ^ (code >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     both = np.unique(owner << np.uint64(bits) | code >> np.uint64(64 - bits))
-    return (both >> np.uint64(bits)).astype(np.int64), (both & np.uint64((1 << bits) - 1)).astype(np.int64)
+    return (both >> np.uint64(bits)).astype(np.int64), (both & np.uint64((1 << bits) - 1)).astype(np.int32)
 
 
 def per_text(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -119,33 +118,45 @@ def sigmoid(x):
 Learner = Callable[[list[np.ndarray], np.ndarray], tuple[np.ndarray, float]]
 
 
-def fit(documents: DataFrame, labels: DataFrame, learner: Learner, lower: bool, levelled: bool, training_rows: int = TRAINING_ROWS, rows_a_task: int = ROWS_A_TASK) -> LinearModel:
+def fit(documents: DataFrame, labels: DataFrame, learner: Learner, lower: bool, levelled: bool, training_rows: int = TRAINING_ROWS) -> LinearModel:
     """Fit ``learner`` on the texts that ``labels`` (``doc_id``, ``label`` 0 or 1) marks.
 
     With more than ``training_rows`` labels, about that many are taken, chosen by a hash of the id.
-    Null labels are left out. Without any label every text scores 0.5. Above ``rows_a_task`` labels
-    several tasks learn from a part each, and their weights are averaged.
+    Null labels are left out. Without any label every text scores 0.5.
     """
-    known = labels.where("label is not null and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
-    total = known.count()
-    tasks = max(1, ceil(min(total, training_rows) / rows_a_task))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    chosen = known.where(draw < 1_000_000 * training_rows / max(total, 1)).withColumn("task", F.pmod(draw, F.lit(tasks)).cast("int"))
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("task", "doc_id", "text", "label")
-
-    def train(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        texts = [encoded(t.as_py(), lower) for t in table.column("text")]
-        weights, constant = learner(list(per_text(texts)), np.array(table.column("label"), dtype=np.int64))
+    known = labels.where("label is not null and doc_id is not null").select("doc_id", F.col("label").cast("long").alias("label"))
+    share = training_rows / max(known.count(), 1)
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                features = list(per_text([encoded(t.as_py(), lower) for t in part.column("text")]))
+                columns = [part.column("doc_id"), part.column("label"), pa.array(features, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "label", "features"])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, labels, features = [], [], []
+        for batch in batches:
+            ids += batch.column("doc_id").to_pylist()
+            labels += batch.column("label").to_pylist()
+            lists = batch.column("features")
+            features += np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths())[:-1])
+        # Rows arrive in any order; the model must not depend on it.
+        order = sorted(range(len(ids)), key=lambda i: (ids[i], labels[i], len(features[i])))
+        weights, constant = learner([features[i] for i in order], np.array([labels[i] for i in order], dtype=np.int64))
         used = np.flatnonzero(weights)
-        return pa.table({"feature": np.append(used, -1), "weight": np.append(weights[used], constant)})
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(weights[used], constant))], ["feature", "weight"])
 
-    learnt = rows.groupBy("task").applyInArrow(train, "feature long, weight double")
-    weights, constant = np.zeros(1 << BITS, dtype=np.float32), 0.0
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    features = rows.mapInArrow(extract, f"doc_id {kind}, label long, features array<int>")
     # At most 2**BITS rows, whatever the size of the corpus.
-    for feature, weight in learnt.groupBy("feature").agg(F.sum("weight") / tasks).toPandas().itertuples(index=False):
-        if feature < 0:
-            constant = weight
-        else:
-            weights[feature] = weight
+    learnt = features.repartition(1).mapInArrow(train, "feature long, weight double").toPandas()
+    weights, constant = np.zeros(1 << BITS, dtype=np.float32), 0.0
+    used = learnt[learnt["feature"] >= 0]
+    weights[used["feature"]] = used["weight"]
+    if len(learnt):
+        constant = float(learnt.loc[learnt["feature"] < 0, "weight"].iloc[0])
     return LinearModel(weights, constant, lower, levelled)

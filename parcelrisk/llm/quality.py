@@ -24,11 +24,13 @@ def learn(features: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, f
         return np.zeros(1 << BITS), (6.0 if labels.sum() else -6.0) if len(labels) else 0.0
     ratio = np.zeros(1 << BITS)
     for label, sign in ((1, 1), (0, -1)):
-        held = np.bincount(np.concatenate([f for f, y in zip(features, labels) if y == label]), minlength=1 << BITS)
+        held = np.zeros(1 << BITS)
+        for i in np.flatnonzero(labels == label):
+            held[features[i]] += 1
         ratio += sign * np.log((held + SMOOTHING) / ((labels == label).sum() + 2 * SMOOTHING))
 
     # By the root of their number, or long texts would outweigh all others.
-    values = [ratio[f] / np.sqrt(max(1, len(f))) for f in features]
+    values = [(ratio[f] / np.sqrt(max(1, len(f)))).astype(np.float32) for f in features]
     signs, duals = 2 * labels - 1, np.zeros(len(labels))
     # Errors on the rarer class cost as much in all as those on the other.
     most = COST * len(labels) / (2 * np.where(labels == 1, labels.sum(), len(labels) - labels.sum()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import sentencepiece
@@ -71,6 +72,25 @@ def test_ids_equal_those_of_the_vocabulary(spark):
 
 
 def test_paths_meet_long_before_the_end():
-    coder = PieceCoder.load(default_model())
+    coder, asked = PieceCoder.load(default_model()), []
+    fits = coder.fits
+    coder.fits = lambda before, piece: asked.append(piece) or fits(before, piece)
     first = next(iter(coder.segment("theran" * 10**5)))
-    assert first and len(coder._fits) < 1000
+    assert first and len(asked) < 1000
+
+
+def test_pieces_fit_if_merging_leaves_them():
+    merges = {p: (i, -float(i)) for i, p in enumerate(["a", "b", "aa", "ab", "aab", "abab", "ba", "aaaa"])}
+    coder = PieceCoder(merges, [100 + i for i in range(256)])
+
+    def merged(text: str) -> list[str]:
+        parts = list(text)
+        while True:
+            ranked = [(coder.ranks[x + y], i) for i, (x, y) in enumerate(zip(parts, parts[1:])) if x + y in coder.ranks]
+            if not ranked:
+                return parts
+            i = min(ranked)[1]
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+
+    for text in ("".join(t) for n in range(1, 11) for t in product("ab", repeat=n)):
+        assert list(coder.segment(text)) == merged(text)
