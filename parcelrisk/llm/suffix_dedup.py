@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelrisk.llm.frames import written
+from parcelrisk.llm.frames import delete, written
 
 MIN_BYTES = 50
 # Strings of a long text that are named at a time.
@@ -137,6 +137,7 @@ def repeated_names(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     stretches = _stretches(texts, min_bytes)
     shared = written(stretches.groupBy("elected").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("elected"), "shared-names")
     stretches = written(stretches.join(shared, "elected", "left_semi"), "shared-stretches")
+    delete(shared)
 
     # One document is enough to stand for a stretch; a name with a single stretch is settled.
     kinds = stretches.groupBy("elected", "whole").agg(F.min("doc_id").alias("doc_id"))
@@ -145,7 +146,9 @@ def repeated_names(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     strings = written(_strings(texts.join(unsettled, "doc_id"), min_bytes), "doubled-names")
 
     gone = _held_earlier(stretches.select("doc_id", F.col("whole").alias("name"))).union(_held_earlier(strings))
-    return written(gone.groupBy("doc_id").agg(F.collect_set("name").alias("gone")), "repeated-names")
+    repeated = written(gone.groupBy("doc_id").agg(F.collect_set("name").alias("gone")), "repeated-names")
+    delete(stretches, strings)
+    return repeated
 
 
 def drop_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
