@@ -6,6 +6,7 @@ import string
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +56,22 @@ def delete(*tables: DataFrame) -> None:
     for table in tables:
         path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
         path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def bitmap(numbers: DataFrame, size: int) -> np.ndarray:
+    """One bit for each number from 0 to ``size`` - 1, set for those in the only column of ``numbers``.
+
+    Spark packs the bits, so the driver gets ``size`` of them at most, however many rows there are.
+    """
+    place = F.col(numbers.columns[0]) + 1
+    parts = numbers.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    found = np.zeros(-(-size // 8), dtype=np.uint8)
+    for part, bits in parts.toLocalIterator():
+        start = (part - 1) * len(bits)
+        found[start : start + len(bits)] = np.frombuffer(bits, dtype=np.uint8)[: len(found) - start]
+    return found
+
+
+def has_bit(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the bit of each number in ``at`` is set."""
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0

@@ -15,19 +15,16 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice
-from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelrisk.llm.frames import delete, written
+from parcelrisk.llm.frames import bitmap, delete, has_bit, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Counters in each of the sketch's two rows. The tasks receive one bit for each.
 COUNTERS = 1 << 24
-BITMAP_BITS = 1 << 15
 VALUES_A_PIECE = 10_000
 ROWS_A_BATCH = 2_000
 
@@ -93,21 +90,13 @@ def openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFr
 
 def _screened(found: DataFrame) -> DataFrame:
     """``found`` with ``alone`` and ``up_alone``: whether the sketch proves that no other conversation has the opening, or the one above."""
-    counters = F.explode(F.array(*[F.struct(F.lit(i).alias("row"), F.pmod(F.col(c), F.lit(COUNTERS)).alias("at")) for i, c in enumerate("ab")])).alias("c")
-    crowded = found.where("depth > 0").select(counters).groupBy("c.row", "c.at").count().where("count > 1")
-    place = F.col("at") + 1
-    bitmaps = crowded.groupBy("row", F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    sketch = np.zeros((2, ceil(COUNTERS / BITMAP_BITS) * BITMAP_BITS // 8), dtype=np.uint8)
-    # At most one bit for each counter, whatever the number of conversations.
-    for row, part, bits in bitmaps.collect():
-        start = (part - 1) * BITMAP_BITS // 8
-        sketch[row, start : start + len(bits)] = np.frombuffer(bits, dtype=np.uint8)
-    shared = found.sparkSession.sparkContext.broadcast(sketch)
+    counters = F.explode(F.array(*[F.pmod(F.col(c), F.lit(COUNTERS)) + i * COUNTERS for i, c in enumerate("ab")])).alias("counter")
+    crowded = found.where("depth > 0").select(counters).groupBy("counter").count().where("count > 1").select("counter")
+    sketch = found.sparkSession.sparkContext.broadcast(bitmap(crowded, 2 * COUNTERS))
 
     def is_alone(batch: pa.RecordBatch, names: tuple[str, str], depth: int) -> pa.Array:
-        at = [batch.column(n).to_numpy() % COUNTERS for n in names]
-        taken = [(row[p >> 3] >> (p & 7).astype(np.uint8)) & 1 for row, p in zip(shared.value, at)]
-        return pa.array((taken[0] & taken[1] == 0) & (batch.column("depth").to_numpy() > depth))
+        taken = [has_bit(sketch.value, batch.column(n).to_numpy() % COUNTERS + i * COUNTERS) for i, n in enumerate(names)]
+        return pa.array(~(taken[0] & taken[1]) & (batch.column("depth").to_numpy() > depth))
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

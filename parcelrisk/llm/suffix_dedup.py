@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelrisk.llm.frames import delete, written
+from parcelrisk.llm.frames import bitmap, delete, has_bit, written
 
 MIN_BYTES = 50
 # Strings of a long text that are named at a time.
 PLACES_AT_ONCE = 1 << 20
 ROWS_AT_ONCE = 1 << 16
+# Bits that tell tasks which elected names may stand at several places.
+NAME_BITS = 1 << 27
 _BYTE_CODES = np.random.default_rng(50).integers(0, 1 << 64, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -92,13 +94,20 @@ def _batches(ids: pa.Array, found: Iterator[tuple[np.ndarray, ...]], columns: li
         yield joined()
 
 
-def _stretches(texts: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``elected`` and ``whole`` of every stretch."""
+def _stretches(texts: DataFrame, length: int, shared: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, ``elected`` and ``whole`` of every stretch; with ``shared``, without nearly all whose elected name it lacks."""
+    bits = None
+    if shared is not None:
+        bits = texts.sparkSession.sparkContext.broadcast(bitmap(shared.select(F.pmod("elected", F.lit(NAME_BITS))), NAME_BITS))
 
     def found(texts: pa.Array) -> Iterator[tuple]:
         for i, text in enumerate(texts):
             for _, data in _pieces(text.as_py(), length):
-                yield i, *named_strings(data, length)[2:]
+                elected, whole = named_strings(data, length)[2:]
+                if bits is not None:
+                    kept = has_bit(bits.value, elected.view(np.int64) % NAME_BITS)
+                    elected, whole = elected[kept], whole[kept]
+                yield i, elected, whole
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -134,9 +143,8 @@ def _held_earlier(names: DataFrame) -> DataFrame:
 def repeated_names(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``doc_id`` and ``gone``: the names of stretches and strings that a document with a smaller id holds too."""
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-    stretches = _stretches(texts, min_bytes)
-    shared = written(stretches.groupBy("elected").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("elected"), "shared-names")
-    stretches = written(stretches.join(shared, "elected", "left_semi"), "shared-stretches")
+    shared = written(_stretches(texts, min_bytes).groupBy("elected").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("elected"), "shared-names")
+    stretches = written(_stretches(texts, min_bytes, shared).join(shared, "elected", "left_semi"), "shared-stretches")
     delete(shared)
 
     # One document is enough to stand for a stretch; a name with a single stretch is settled.
