@@ -64,7 +64,9 @@ def bitmap(numbers: DataFrame, size: int) -> np.ndarray:
     Spark packs the bits, so the driver gets ``size`` of them at most, however many rows there are.
     """
     place = F.col(numbers.columns[0]) + 1
-    parts = numbers.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    # The numbers travel, and not a bitmap of each part from every task.
+    placed = numbers.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("at")).repartition("part")
+    parts = placed.groupBy("part").agg(F.bitmap_construct_agg("at").alias("bits"))
     found = np.zeros(-(-size // 8), dtype=np.uint8)
     for part, bits in parts.toLocalIterator():
         start = (part - 1) * len(bits)
