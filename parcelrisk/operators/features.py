@@ -43,19 +43,21 @@ def imputed_features(table: DataFrame) -> DataFrame:
     return impute(features, medians_as_dict(exact_medians(features, NUMERIC_FEATURES)))
 
 
-def baseline_values(features: DataFrame) -> DataFrame:
+def baseline_values(features: DataFrame, medians: dict[str, float | None] | None = None) -> DataFrame:
     """Default per feature: mode of each categorical (ties to the smallest), median of each numeric.
 
+    ``medians`` are those of ``features``, if they are known already.
+
     Gaps in categoricals count as 'unknown'. Gaps in numerics need no filling: with their median
     put in, the median stays the same.
     """
     text = modes(impute(features, {}), CATEGORICAL_FEATURES).select(
         "feature", F.col("mode").alias("text_value"), F.lit(None).cast("double").alias("number_value")
     )
-    numbers = exact_medians(features, NUMERIC_FEATURES).select(
-        "feature", F.lit(None).cast("string").alias("text_value"), F.col("median").alias("number_value")
-    )
-    return text.unionByName(numbers)
+    if medians is None:
+        medians = medians_as_dict(exact_medians(features, NUMERIC_FEATURES))
+    numbers = [(c, None, medians[c]) for c in NUMERIC_FEATURES]
+    return text.unionByName(features.sparkSession.createDataFrame(numbers, text.schema))
 
 
 def route_distance(table: DataFrame, exact: bool = True) -> DataFrame:

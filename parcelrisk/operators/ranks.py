@@ -58,3 +58,17 @@ def grouped_exact_median(values: DataFrame, keys: Sequence[str], value: str, nam
     picked = values_at_ranks(values, keys, value, lambda n: [F.floor((n - 1) / 2), F.floor(n / 2)])
     middle = (F.col("value_0").cast("double") + F.col("value_1").cast("double")) / 2
     return picked.select(*keys, middle.alias(name))
+
+
+def grouped_exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """``keys``, ``n`` and one column for each of ``quantiles`` (name: share), interpolated between neighbouring values."""
+    def position(q: float) -> Column:
+        return F.lit(q) * (F.col("n") - 1)
+
+    shares = list(quantiles.values())
+    picked = values_at_ranks(values, keys, value, lambda n: [edge(position(q)) for q in shares for edge in (F.floor, F.ceil)])
+    found = []
+    for i, (name, q) in enumerate(quantiles.items()):
+        low, high = F.col(f"value_{2 * i}").cast("double"), F.col(f"value_{2 * i + 1}").cast("double")
+        found.append((low + (high - low) * (position(q) - F.floor(position(q)))).alias(name))
+    return picked.select(*keys, "n", *found)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from parcelrisk.columns import CATEGORICAL_FEATURES, MIN_GROUP_ORDERS
 from parcelrisk.functions.risk import round_half_even
+from parcelrisk.functions.time import micros_between, parse_timestamp
+from parcelrisk.operators.ranks import grouped_exact_quantiles
 
 
 def label_balance(table: DataFrame) -> DataFrame:
@@ -149,3 +151,56 @@ def value_domains(table: DataFrame, columns: list[str] = CATEGORICAL_FEATURES) -
         .distinct()
         .orderBy("feature", "value")
     )
+
+
+def delivery_time_by_state(table: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders, and the median and 90th percentile of whole days from purchase to delivery."""
+    days = F.floor(micros_between(F.col("purchase_ts"), F.col("delivered_ts")) / F.lit(86_400_000_000.0))
+    known = table.select("customer_state", days.alias("days")).where("customer_state is not null and days is not null")
+    return grouped_exact_quantiles(known, ["customer_state"], "days", {"median_days": 0.5, "p90_days": 0.9}).withColumnRenamed("n", "orders")
+
+
+def repeat_customer_delay(table: DataFrame) -> DataFrame:
+    """Late rate and mean review score of customers' first and repeat orders, and how often another order followed.
+
+    A customer is one row of sums with the earliest and the latest order, so no customer's orders are
+    brought together; what is not the first order is a repeat.
+    """
+    known = table.where("purchase_ts is not null and customer_unique_id is not null")
+    order = F.struct("purchase_ts", "order_id", "is_late", "review_score")
+    customers = known.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("is_late").alias("late"), F.sum("review_score").alias("reviews"), F.min(order).alias("first"), F.max(order).alias("latest")
+    )
+    again = (F.col("n") > 1).cast("long")
+    first = {"orders": F.lit(1), "late": F.col("first.is_late"), "reviews": F.col("first.review_score"), "late_back": again * F.col("first.is_late"), "back": again}
+    every = {"orders": F.col("n"), "late": F.col("late"), "reviews": F.col("reviews"), "late_back": F.col("late") - F.col("latest.is_late"), "back": F.col("n") - 1}
+    kinds = [("first", first), ("repeat", {c: every[c] - first[c] for c in first})]
+    totals = customers.agg(*[F.sum(value).alias(f"{kind}_{c}") for kind, sums in kinds for c, value in sums.items()])
+    rows = F.explode(F.array(*[F.struct(F.lit(kind).alias("order_kind"), *[F.col(f"{kind}_{c}").cast("double").alias(c) for c in sums]) for kind, sums in kinds]))
+    late, orders = F.col("k.late"), F.col("k.orders")
+    return totals.select(rows.alias("k")).where(orders > 0).select(
+        "k.order_kind",
+        orders.cast("bigint").alias("orders"),
+        (late / orders).alias("late_rate"),
+        (F.col("k.reviews") / orders).alias("avg_review_score"),
+        F.try_divide("k.late_back", late).alias("return_rate_late"),
+        F.try_divide(F.col("k.back") - F.col("k.late_back"), orders - late).alias("return_rate_on_time"),
+    )
+
+
+def seller_handover_report(table: DataFrame, items: DataFrame, min_orders: int = MIN_GROUP_ORDERS) -> DataFrame:
+    """Per seller with at least ``min_orders`` orders: how many reached the carrier after the shipping limit, and how many late deliveries followed.
+
+    The earliest readable limit of a seller's lines in an order counts. An order with several sellers counts for each.
+    """
+    limits = items.groupBy("order_id", "seller_id").agg(F.min(parse_timestamp(F.col("shipping_limit_date"))).alias("limit_ts")).where("limit_ts is not null")
+    handed = table.where("carrier_ts is not null").select("order_id", "carrier_ts", "is_late").join(limits, "order_id")
+    too_late = F.col("carrier_ts") > F.col("limit_ts")
+    sellers = handed.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(too_late).alias("late_handovers"),
+        F.count_if(F.col("is_late") == 1).alias("late_deliveries"),
+        F.count_if(too_late & (F.col("is_late") == 1)).alias("late_after_late_handover"),
+    )
+    rate = (F.col("late_handovers") / F.col("orders")).alias("late_handover_rate")
+    return sellers.where(F.col("orders") >= min_orders).select("seller_id", "orders", "late_handovers", rate, "late_deliveries", "late_after_late_handover")

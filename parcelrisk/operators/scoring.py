@@ -97,3 +97,23 @@ def score(rows: DataFrame, bundle: Bundle, keep: tuple[str, ...] | list[str], ro
     p = F.col("probability")
     shown = round_half_even(p, round_places) if round_places is not None else p
     return scored.select(*keep, shown.alias("delay_probability"), risk_level(p).alias("risk_level"), F.lit(bundle.model_name).alias("model"))
+
+
+def explain(rows: DataFrame, bundle: Bundle, keep: tuple[str, ...] | list[str]) -> DataFrame:
+    """For each row and feature: ``delay_probability``, and the ``effect`` that the feature's value has on it.
+
+    The effect is what the probability loses when only this feature gets its baseline value. A row is
+    scored once as it is and once per feature, all in the task that holds it.
+    """
+    scored = late_probability(bundle.model, rows.select(*keep, *FEATURES)).withColumnRenamed("probability", "delay_probability")
+    versions = scored.withColumn("feature", F.explode(F.array(*[F.lit(c) for c in FEATURES])))
+    usual = {c: F.when(F.col("feature") == c, F.lit(bundle.baseline.get(c)).cast(scored.schema[c].dataType)).otherwise(F.col(c)) for c in FEATURES}
+    changed = late_probability(bundle.model, versions.withColumns(usual))
+    return changed.select(*keep, "feature", "delay_probability", (F.col("delay_probability") - F.col("probability")).alias("effect"))
+
+
+def unseen_values(requests: DataFrame, domains: DataFrame) -> DataFrame:
+    """Values of the categorical features in ``requests`` that ``domains`` (``feature``, ``value``) lacks, with the number of requests."""
+    given = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in CATEGORICAL_FEATURES])).alias("g")
+    counts = requests.select(given).where("g.value is not null").groupBy("g.feature", "g.value").agg(F.count(F.lit(1)).alias("requests"))
+    return counts.join(domains, ["feature", "value"], "left_anti")

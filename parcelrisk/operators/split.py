@@ -66,12 +66,30 @@ def stratified_split(
     return clear.unionByName(tied)
 
 
-def class_weights(split_labels: DataFrame, label: str = LABEL) -> DataFrame:
-    """For labels 0 and 1: training rows and the balanced weight total / (2 * rows), null for a class without rows."""
-    late = F.col(label).cast("int")
-    counts = split_labels.where(~F.col("is_test")).agg(F.count_if(late == 0).alias("on_time"), F.count_if(late == 1).alias("late"))
-    classes = F.explode(F.array(*[F.struct(F.lit(i).alias(label), F.col(c).alias("train_rows")) for i, c in enumerate(("on_time", "late"))]))
-    total = F.col("on_time") + F.col("late")
-    return counts.select(total.alias("total"), classes.alias("c")).select(
-        f"c.{label}", "c.train_rows", F.try_divide(F.col("total").cast("double"), 2 * F.col("c.train_rows")).alias("weight")
-    )
+def training_counts(n: int, n_pos: int, test_fraction: float = TEST_FRACTION) -> dict[int, int]:
+    """Training rows with label 0 and 1 that the stratified split leaves of ``n`` rows, ``n_pos`` of them with label 1."""
+    n_test, test_pos = split_quotas(n, n_pos, test_fraction)
+    return {0: (n - n_pos) - (n_test - test_pos), 1: n_pos - test_pos}
+
+
+def class_weights(counts: dict[int, int]) -> dict[int, float | None]:
+    """The balanced weight total / (2 * rows) of each class; None for a class without rows."""
+    return {label: sum(counts.values()) / (2 * rows) if rows else None for label, rows in counts.items()}
+
+
+def latest_split(df: DataFrame, time: str, key: str = "order_id", test_fraction: float = TEST_FRACTION) -> DataFrame:
+    """``df`` with ``is_test`` for the latest ceil(fraction * rows) rows by ``time``, ties by ``key``; rows without a time are left out.
+
+    The first test row is found by exact ranks: its time among the counts of distinct times, then its
+    key among the rows of that time. No step sorts all rows in one task.
+    """
+    timed = df.where(F.col(time).isNotNull())
+    n = timed.count()
+    if not n:
+        return timed.withColumn("is_test", F.lit(False))
+    first = n - math.ceil(test_fraction * n)
+    at = values_at_ranks(timed, [], time, lambda _: [F.lit(first)]).first()
+    tied = timed.where(F.col(time) == F.lit(at["value_0"]))
+    from_key = values_at_ranks(tied, [], key, lambda _: [F.lit(first - at["below_0"])]).first()["value_0"]
+    later = (F.col(time) > F.lit(at["value_0"])) | ((F.col(time) == F.lit(at["value_0"])) & (F.col(key) >= F.lit(from_key)))
+    return timed.withColumn("is_test", later)

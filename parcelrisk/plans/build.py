@@ -153,15 +153,15 @@ def haversine_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB reference SQL over the raw tables registered as views under their names.
 
-_TS = r"TRY_CAST(regexp_extract({c}, '^\s*(\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}})\s*$', 1) AS TIMESTAMP)"
+TIMESTAMP_SQL = r"TRY_CAST(regexp_extract({c}, '^\s*(\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}})\s*$', 1) AS TIMESTAMP)"
 
 PARSED_ORDERS_SQL = f"""
 SELECT order_id, customer_id, order_status,
-  {_TS.format(c="order_purchase_timestamp")} AS purchase_ts,
-  {_TS.format(c="order_approved_at")} AS approved_ts,
-  {_TS.format(c="order_delivered_carrier_date")} AS carrier_ts,
-  {_TS.format(c="order_delivered_customer_date")} AS delivered_ts,
-  {_TS.format(c="order_estimated_delivery_date")} AS estimated_ts
+  {TIMESTAMP_SQL.format(c="order_purchase_timestamp")} AS purchase_ts,
+  {TIMESTAMP_SQL.format(c="order_approved_at")} AS approved_ts,
+  {TIMESTAMP_SQL.format(c="order_delivered_carrier_date")} AS carrier_ts,
+  {TIMESTAMP_SQL.format(c="order_delivered_customer_date")} AS delivered_ts,
+  {TIMESTAMP_SQL.format(c="order_estimated_delivery_date")} AS estimated_ts
 FROM shop_orders
 """
 

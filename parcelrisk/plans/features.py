@@ -14,6 +14,7 @@ from parcelrisk.operators.metrics import exact_roc_auc
 from parcelrisk.operators.models import FEATURES_VECTOR, encoding_stages, slot_names
 from parcelrisk.operators.orders import orders_with_items
 from parcelrisk.operators.reviews import rollup_reviews
+from parcelrisk.operators.split import class_counts, training_counts
 from parcelrisk.operators.split import class_weights as balanced_weights
 from parcelrisk.operators.split import stratified_split as exact_split
 from parcelrisk.operators.stats import approx_medians
@@ -52,8 +53,9 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced weight per class over the training rows."""
-    table = order_table(spark, tables_dir).select("order_id", LABEL)
-    return balanced_weights(table.join(exact_split(table), "order_id"))
+    counts = training_counts(*class_counts(order_table(spark, tables_dir)))
+    rows = [(label, counts[label], weight) for label, weight in balanced_weights(counts).items()]
+    return spark.createDataFrame(rows, f"{LABEL} int, train_rows long, weight double")
 
 
 def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelrisk.columns import MIN_GROUP_ORDERS
 from parcelrisk.operators import reports
-from parcelrisk.plans.build import ORDER_TABLE_SQL
+from parcelrisk.operators.profile import key_coverage
+from parcelrisk.plans.build import ORDER_TABLE_SQL, TIMESTAMP_SQL
 from parcelrisk.plans.inputs import order_table
 from parcelrisk.sources.sinks import write_json_records
 from parcelrisk.sources.store import new_version_path
+from parcelrisk.sources.tables import read_table
+
+# Each join of the build: table and key, and the table and key that it looks up.
+RELATIONS = [
+    ("shop_orders", "customer_id", "shop_customers", "customer_id"),
+    ("shop_orders", "order_id", "order_items", "order_id"),
+    ("shop_orders", "order_id", "order_reviews", "order_id"),
+    ("shop_orders", "order_id", "order_payments", "order_id"),
+    ("order_items", "product_id", "products", "product_id"),
+    ("order_items", "seller_id", "sellers", "seller_id"),
+    ("products", "product_category_name", "category_translation", "product_category_name"),
+    ("shop_customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+    ("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+]
 
 
 def run_rankings(spark: SparkSession, tables_dir: str, output_location: str, limit: int = 10) -> str:
@@ -89,6 +108,30 @@ def delay_days_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.delay_days_histogram(order_table(spark, tables_dir))
 
 
+def delivery_time_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of whole days to delivery per customer state, for promising delivery windows."""
+    return reports.delivery_time_by_state(order_table(spark, tables_dir))
+
+
+def repeat_customer_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First against repeat orders, and whether customers return after late and on-time deliveries."""
+    return reports.repeat_customer_delay(order_table(spark, tables_dir))
+
+
+def seller_handover_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late handovers to the carrier per seller, to tell seller from carrier delays."""
+    return reports.seller_handover_report(order_table(spark, tables_dir), read_table(spark, tables_dir, "order_items"))
+
+
+def join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each raw table without a partner in the tables it is joined to, to check before a build."""
+    found = []
+    for table, key, other, other_key in RELATIONS:
+        counts = key_coverage(read_table(spark, tables_dir, table), key, read_table(spark, tables_dir, other), other_key)
+        found.append(counts.select(F.lit(table).alias("from_table"), F.lit(other).alias("to_table"), "row_count", "null_keys", "unmatched"))
+    return reduce(DataFrame.unionByName, found)
+
+
 # DuckDB reference SQL; each runs over the order table built by ORDER_TABLE_SQL.
 
 def _over_order_table(body: str) -> str:
@@ -184,3 +227,39 @@ SELECT order_status, count(*) AS undelivered FROM order_table WHERE delivered_ts
 DELAY_DAYS_HISTOGRAM_SQL = _over_order_table("""
 SELECT delay_days, count(*) AS orders FROM order_table WHERE delay_days IS NOT NULL GROUP BY delay_days
 """)
+
+DELIVERY_TIME_BY_STATE_SQL = _over_order_table("""
+SELECT customer_state, count(*) AS orders, quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days
+FROM (SELECT customer_state, floor(epoch(delivered_ts - purchase_ts) / 86400.0) AS days FROM order_table)
+WHERE customer_state IS NOT NULL AND days IS NOT NULL GROUP BY customer_state
+""")
+
+REPEAT_CUSTOMER_DELAY_SQL = _over_order_table("""
+SELECT CASE WHEN place = 1 THEN 'first' ELSE 'repeat' END AS order_kind, count(*) AS orders, avg(is_late) AS late_rate,
+  avg(review_score) AS avg_review_score,
+  avg(CAST(followed AS INTEGER)) FILTER (WHERE is_late = 1) AS return_rate_late,
+  avg(CAST(followed AS INTEGER)) FILTER (WHERE is_late = 0) AS return_rate_on_time
+FROM (
+  SELECT is_late, review_score, row_number() OVER w AS place, lead(order_id) OVER w IS NOT NULL AS followed FROM order_table
+  WHERE purchase_ts IS NOT NULL AND customer_unique_id IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_unique_id ORDER BY purchase_ts, order_id)
+) GROUP BY 1
+""")
+
+SELLER_HANDOVER_REPORT_SQL = _over_order_table(f"""
+, pairs AS (
+  SELECT i.seller_id, i.order_id, min({TIMESTAMP_SQL.format(c="i.shipping_limit_date")}) AS limit_ts FROM order_items i GROUP BY i.seller_id, i.order_id
+)
+SELECT pairs.seller_id, count(*) AS orders, count(*) FILTER (WHERE carrier_ts > limit_ts) AS late_handovers,
+  count(*) FILTER (WHERE carrier_ts > limit_ts) / count(*) AS late_handover_rate,
+  count(*) FILTER (WHERE is_late = 1) AS late_deliveries,
+  count(*) FILTER (WHERE is_late = 1 AND carrier_ts > limit_ts) AS late_after_late_handover
+FROM order_table JOIN pairs ON order_table.order_id = pairs.order_id
+WHERE carrier_ts IS NOT NULL AND limit_ts IS NOT NULL GROUP BY pairs.seller_id HAVING count(*) >= {MIN_GROUP_ORDERS}
+""")
+
+JOIN_COVERAGE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS from_table, '{other}' AS to_table, count(*) AS row_count, count(*) FILTER (WHERE {key} IS NULL) AS null_keys,"
+    f" count(*) FILTER (WHERE {key} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {other} o WHERE o.{other_key} = t.{key})) AS unmatched FROM {table} t"
+    for table, key, other, other_key in RELATIONS
+)

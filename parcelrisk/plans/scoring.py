@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelrisk.operators import features as feats
 from parcelrisk.operators import reports
-from parcelrisk.operators.scoring import REQUEST_KEYS, complete_requests as complete, scenario_grid as grid_of, score
+from parcelrisk.operators.scoring import REQUEST_KEYS, complete_requests as complete, explain, scenario_grid as grid_of, score, unseen_values
 from parcelrisk.plans.inputs import order_table
 from parcelrisk.plans.training import ensure_bundle
 from parcelrisk.sources.bundle import load_bundle
@@ -86,3 +86,16 @@ def score_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     open_orders = feats.feature_frame(order_table(spark, tables_dir).where(is_open))
     # The bundle's baselines of the numeric features are the medians of this order table.
     return score(feats.impute(open_orders, bundle.baseline), bundle, ["order_id"])
+
+
+def explain_delay_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid request and feature: how much its value raises or lowers the risk against the usual value."""
+    bundle = load_bundle(spark, ensure_bundle(spark, tables_dir))
+    requests = valid_requests(parse_requests(read_table(spark, tables_dir, "risk_requests")))
+    return explain(complete(requests, bundle.baseline, bundle.routes), bundle, REQUEST_KEYS)
+
+
+def unseen_request_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States, categories and payment types of valid requests that no past order has."""
+    requests = valid_requests(parse_requests(read_table(spark, tables_dir, "risk_requests")))
+    return unseen_values(requests, reports.value_domains(order_table(spark, tables_dir)))

@@ -29,7 +29,7 @@ from parcelrisk.operators.models import (
     metrics_frame,
     train_and_compare,
 )
-from parcelrisk.operators.split import class_weights, stratified_split
+from parcelrisk.operators.split import class_counts, class_weights, latest_split, stratified_split, training_counts
 from parcelrisk.plans.inputs import order_table, order_table_location
 from parcelrisk.session import derived_path, fingerprint
 from parcelrisk.sources.bundle import load_bundle, save_bundle
@@ -72,18 +72,45 @@ def ranked_importances(spark: SparkSession, bundle_model, limit: int = TOP_IMPOR
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "feature", "importance")
 
 
+def _balanced(train: DataFrame, counts: dict[int, int]) -> DataFrame:
+    weights = class_weights(counts)
+    return train.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, F.lit(weights[1])).otherwise(F.lit(weights[0])))
+
+
+def backtest(table: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Train both candidates on earlier purchases and measure them on the latest fifth: one row per candidate.
+
+    Nothing is learnt from the test orders: medians, vocabulary and class weights come from the training
+    orders alone. No bundle is written. ``table`` needs orders with a purchase time.
+    """
+    spark = table.sparkSession
+    parts = latest_split(table, "purchase_ts").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        earlier, later = parts.where(~F.col("is_test")), parts.where(F.col("is_test"))
+        medians = feats.medians_as_dict(feats.imputation_medians(earlier))
+        train, test = (feats.impute(feats.feature_frame(rows), medians) for rows in (earlier, later))
+        n, n_late = class_counts(earlier)
+        comparison = train_and_compare(_balanced(train, {0: n - n_late, 1: n_late}), test, settings)
+        counts = class_counts(later)
+    finally:
+        parts.unpersist()
+    rates = ["precision", "recall", "f1", "roc_auc"]
+    rows = [(name, n, *counts, *(found[r] for r in rates)) for name, found in comparison.metrics.items()]
+    return spark.createDataFrame(rows, "model string, train_orders long, test_orders long, late_test_orders long, " + ", ".join(f"{r} double" for r in rates))
+
+
 def run_training(spark: SparkSession, table: DataFrame, output_location: str, settings: ModelSettings = ModelSettings()) -> str:
     """Train, compare and save a bundle as a new version under ``output_location``; return its path."""
     path = new_version_path(output_location)
-    imputed = feats.imputed_features(table)
+    features = feats.feature_frame(table)
+    medians = feats.medians_as_dict(feats.imputation_medians(table))
+    imputed = feats.impute(features, medians)
     split_path = f"{path}/split"
     stratified_split(table.select("order_id", LABEL)).write.parquet(split_path)
     split = spark.read.parquet(split_path)
 
     rows = imputed.join(split, "order_id")
-    weights = {r[LABEL]: r["weight"] for r in class_weights(rows.select(LABEL, "is_test")).collect()}
-    weight = F.when(F.col(LABEL) == 1, F.lit(weights.get(1))).otherwise(F.lit(weights.get(0)))
-    train = rows.where(~F.col("is_test")).withColumn(WEIGHT, weight)
+    train = _balanced(rows.where(~F.col("is_test")), training_counts(*class_counts(table)))
     test = rows.where(F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         comparison = train_and_compare(train, test, settings)
@@ -95,7 +122,7 @@ def run_training(spark: SparkSession, table: DataFrame, output_location: str, se
     finally:
         test.unpersist()
 
-    baseline = feats.baseline_values(feats.feature_frame(table))
+    baseline = feats.baseline_values(features, medians)
     routes = feats.route_distance(table)
     save_bundle(spark, path, chosen, comparison.chosen, baseline, routes)
     metrics_frame(spark, comparison).coalesce(1).write.parquet(f"{path}/comparison")
@@ -129,6 +156,11 @@ def train_delay_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{ensure_bundle(spark, tables_dir)}/comparison")
 
 
+def backtest_delay_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well both candidates, trained on earlier purchases, find the late ones of the latest fifth."""
+    return backtest(order_table(spark, tables_dir))
+
+
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30 most important encoded features of the chosen model."""
     bundle = load_bundle(spark, ensure_bundle(spark, tables_dir))

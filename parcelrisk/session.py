@@ -88,7 +88,10 @@ def fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
     for path in paths:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        files = [f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}" for f in fs.listStatus(folder)]
+        found, files = fs.listFiles(folder, True), []
+        while found.hasNext():
+            file = found.next()
+            files.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
         digest.update("\n".join(sorted(files)).encode())
     for value in params:
         digest.update(repr(value).encode())

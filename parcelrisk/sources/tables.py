@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelrisk.sources.exports import read_text_columns
+
 # Declared columns of each raw table: name -> Spark SQL type.
 RAW_SCHEMAS: dict[str, dict[str, str]] = {
     "shop_orders": {
@@ -78,6 +80,14 @@ RAW_SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# Types of the columns that the raw tables have besides the declared ones; an import keeps them too.
+FURTHER_COLUMNS = {
+    "products": {
+        "product_name_length": "int", "product_description_length": "int", "product_photos_qty": "int", "product_weight_g": "int",
+        "product_length_cm": "int", "product_height_cm": "int", "product_width_cm": "int",
+    },
+}
+
 # Text that pandas-style CSV readers treat as missing by default.
 CSV_MISSING_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -108,19 +118,22 @@ def _missing_to_null(column: Column) -> Column:
     return F.when(~column.isin(CSV_MISSING_TOKENS), column)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headed CSV export of table ``name``.
+def import_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """All columns of a headed CSV export of table ``name``, a file or a folder of files of any size.
 
-    Columns bind by header name; quoted fields may hold line breaks and doubled
-    quotes; a leading byte-order mark is dropped; the usual missing-value tokens
-    (``NA``, ``N/A``, ``null``, empty text, ...) become null; text that does not
-    convert to the declared type becomes null instead of failing the job. One
-    task reads a file, so a large table is best exported as a folder of files.
+    Columns bind by header name; quoted fields may hold line breaks and doubled quotes; a leading
+    byte-order mark is dropped; the usual missing-value tokens (``NA``, ``N/A``, ``null``, empty text,
+    ...) become null; text that does not convert to the column's type becomes null instead of failing
+    the job. Columns of no known type stay text.
     """
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False)
-    raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
-    schema = RAW_SCHEMAS[name]
-    missing = [c for c in schema if c not in raw.columns]
+    raw = read_text_columns(spark, path)
+    missing = [c for c in RAW_SCHEMAS[name] if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV for {name} lacks columns {missing}")
-    return raw.select([_missing_to_null(F.col(c)).try_cast(t).alias(c) for c, t in schema.items()])
+    types = RAW_SCHEMAS[name] | FURTHER_COLUMNS.get(name, {})
+    return raw.select([_missing_to_null(F.col(f"`{c}`")).try_cast(types.get(c, "string")).alias(c) for c in raw.columns])
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The declared columns of a CSV export of table ``name`` (see ``import_csv_table``)."""
+    return bind(import_csv_table(spark, path, name), name)

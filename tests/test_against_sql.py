@@ -49,6 +49,10 @@ CASES = [
     ("monthly_late_trend", reports.monthly_late_trend, reports.MONTHLY_LATE_TREND_SQL),
     ("review_score_by_lateness", reports.review_score_by_lateness, reports.REVIEW_SCORE_BY_LATENESS_SQL),
     ("payment_type_delay", reports.payment_type_delay, reports.PAYMENT_TYPE_DELAY_SQL),
+    ("delivery_time_by_state", reports.delivery_time_by_state, reports.DELIVERY_TIME_BY_STATE_SQL),
+    ("repeat_customer_delay", reports.repeat_customer_delay, reports.REPEAT_CUSTOMER_DELAY_SQL),
+    ("seller_handover_report", reports.seller_handover_report, reports.SELLER_HANDOVER_REPORT_SQL),
+    ("join_coverage", reports.join_coverage, reports.JOIN_COVERAGE_SQL),
     ("undelivered_orders", reports.undelivered_orders, reports.UNDELIVERED_ORDERS_SQL),
     ("delay_days_histogram", reports.delay_days_histogram, reports.DELAY_DAYS_HISTOGRAM_SQL),
 ]

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from parcelrisk.functions.risk import risk_level
 from parcelrisk.operators.metrics import with_rates
-from parcelrisk.operators.reports import top_risk_categories
+from parcelrisk.operators.profile import key_coverage
+from parcelrisk.operators.reports import repeat_customer_delay, seller_handover_report, top_risk_categories
 from parcelrisk.operators.scoring import scenario_grid
 from parcelrisk.operators.stats import modes
 from parcelrisk.plans.build import run_build
+from parcelrisk.plans.inputs import ORDER_TABLE_INPUTS, order_table, order_table_location
 from parcelrisk.plans.reports import run_rankings
 from parcelrisk.sources.sinks import write_json_records
 
@@ -122,3 +124,39 @@ def test_rankings_job_writes_both_rankings(spark, data_root, tmp_path):
     path = run_rankings(spark, f"{data_root}/sf0.001", str(tmp_path), limit=1)
     assert [r["rank"] for r in spark.read.json(f"{path}/top_risk_categories").collect()] == [1]
     assert spark.read.json(f"{path}/low_satisfaction_categories").count() > 0
+
+
+def test_first_and_repeat_orders(spark):
+    rows = [("a", "2018-01-02", "u", 1, 2.0), ("b", "2018-01-01", "u", 0, 4.0), ("c", "2018-01-03", "u", 0, 5.0), ("d", "2018-01-01", "v", 1, 1.0), ("e", None, "v", 1, 1.0)]
+    orders = spark.createDataFrame(rows, "order_id string, purchase_ts string, customer_unique_id string, is_late int, review_score double")
+    found = {r["order_kind"]: tuple(r)[1:] for r in repeat_customer_delay(orders).collect()}
+    assert found == {"first": (2, 0.5, 2.5, 0.0, 1.0), "repeat": (2, 0.5, 3.5, 1.0, 0.0)}
+    assert repeat_customer_delay(orders.where("order_id = 'd'")).count() == 1
+
+
+def test_handovers_after_the_earliest_limit(spark):
+    orders = spark.createDataFrame([("a", "2018-01-05 10:00:00", 1), ("b", "2018-01-05 10:00:00", 0), ("c", None, 1)], "order_id string, carrier_ts string, is_late int")
+    orders = orders.withColumn("carrier_ts", F.col("carrier_ts").cast("timestamp_ntz"))
+    limits = [("a", "s", "2018-01-09 10:00:00"), ("a", "s", "2018-01-05 09:59:59"), ("b", "s", "2018-01-05 10:00:00"), ("b", "t", "N/A"), ("c", "s", "2018-01-01 00:00:00")]
+    items = spark.createDataFrame(limits, "order_id string, seller_id string, shipping_limit_date string")
+    assert [tuple(r) for r in seller_handover_report(orders, items, min_orders=1).collect()] == [("s", 2, 1, 0.5, 1, 1)]
+    assert seller_handover_report(orders, items, min_orders=3).count() == 0
+
+
+def test_rows_without_partner(spark):
+    left = spark.createDataFrame([("a",), ("a",), ("A",), (None,)], "k string")
+    right = spark.createDataFrame([("a",), ("a",), (None,)], "j string")
+    assert tuple(key_coverage(left, "k", right, "j").first()) == (4, 1, 1)
+    assert tuple(key_coverage(left.limit(0), "k", right, "j").first()) == (0, 0, 0)
+
+
+def test_order_table_is_rebuilt_when_an_input_file_is_replaced(spark, data_root, tmp_path):
+    for name in ORDER_TABLE_INPUTS:
+        # The orders lie in a subfolder, as partitioned tables do.
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        table.write.parquet(str(tmp_path / f"{name}.parquet" / ("year=2018" if name == "shop_orders" else "")), mode="append")
+    before = order_table(spark, str(tmp_path)).count()
+    assert order_table_location(spark, str(tmp_path)) == order_table_location(spark, str(tmp_path))
+    few = spark.read.parquet(f"{data_root}/sf0.001/shop_orders.parquet").limit(20)
+    few.write.parquet(str(tmp_path / "shop_orders.parquet" / "year=2018"), mode="overwrite")
+    assert order_table(spark, str(tmp_path)).count() <= 20 < before

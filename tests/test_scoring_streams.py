@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from parcelrisk.operators.models import GRADIENT_BOOSTING, RANDOM_FOREST, ModelSettings, best_model
-from parcelrisk.operators.scoring import REQUEST_KEYS, complete_requests, score
+from parcelrisk.columns import FEATURES
+from parcelrisk.operators.models import GRADIENT_BOOSTING, RANDOM_FOREST, ModelSettings, best_model, classifiers
+from parcelrisk.operators.scoring import REQUEST_KEYS, complete_requests, explain, score, unseen_values
+from parcelrisk.plans import scoring
 from parcelrisk.plans.inputs import order_table
 from parcelrisk.plans.scoring import run_batch_scoring
-from parcelrisk.plans.training import run_training
+from parcelrisk.plans.training import backtest, run_training
 from parcelrisk.sources.bundle import load_bundle
 from parcelrisk.sources.requests import parse_requests, valid_requests
 from parcelrisk.streaming.scoring import StreamOutputs, read_output, run_until_caught_up, start_scoring_streams
@@ -108,3 +111,64 @@ def test_stream_equals_batch(spark, bundle_path):
     # Running again resumes from the checkpoints: nothing is scored twice.
     run_until_caught_up(start_scoring_streams(spark, f"{folder}/risk_requests.parquet", bundle, outputs))
     assert rows(read_output(spark, outputs, "scores", schema)) == rows(batch)
+
+
+def test_written_metrics_document(spark, bundle_path, data_root):
+    document = spark.read.json(f"{bundle_path}/reports/metrics").first()
+    orders = order_table(spark, os.path.join(data_root, "sf0.001"))
+    late = orders.where("is_late = 1").count()
+    balance = document["target_balance"]
+    assert (balance["orders"], balance["late_count"], balance["on_time_count"]) == (orders.count(), late, orders.count() - late)
+    comparison = {r["model"]: r for r in spark.read.parquet(f"{bundle_path}/comparison").collect()}
+    assert comparison[document["best_model"]]["chosen"]
+    assert all(document["models"][name]["f1"] == row["f1"] for name, row in comparison.items())
+
+
+def test_explained_effects_are_differences_to_the_baseline(spark, bundle_path):
+    bundle = load_bundle(spark, bundle_path)
+    requests = complete_requests(valid_requests(parse_requests(_made_up_requests(spark))), bundle.baseline, bundle.routes)
+    rows = explain(requests, bundle, REQUEST_KEYS).collect()
+    assert len(rows) == 4 * len(FEATURES)
+    given = {r["request_id"]: r.asDict() for r in requests.collect()}
+    scores = {r["request_id"]: r["delay_probability"] for r in score(requests, bundle, REQUEST_KEYS, None).collect()}
+    for r in rows:
+        assert r["delay_probability"] == scores[r["request_id"]]
+        if given[r["request_id"]][r["feature"]] == bundle.baseline[r["feature"]]:
+            assert r["effect"] == 0
+    # One effect computed the long way round.
+    usual = requests.where("request_id = 2").withColumn("purchase_month", F.lit(bundle.baseline["purchase_month"]))
+    without = score(usual, bundle, REQUEST_KEYS, None).first()["delay_probability"]
+    assert [r["effect"] for r in rows if r["request_id"] == 2 and r["feature"] == "purchase_month"] == [pytest.approx(scores[2] - without)]
+
+
+def test_unseen_values_of_requests(spark):
+    requests = valid_requests(parse_requests(_made_up_requests(spark)))
+    domains = spark.createDataFrame([("customer_state", "SP"), ("customer_state", "RJ"), ("seller_state", "SP"), ("category", "toys")], "feature string, value string")
+    found = sorted(map(tuple, unseen_values(requests, domains).collect()))
+    assert found == [("category", "never_seen", 1), ("category", "unknown", 1), ("customer_state", "YY", 1), ("seller_state", "XX", 1)]
+
+
+def test_open_orders_are_those_on_their_way(spark, bundle_path, data_root, monkeypatch):
+    monkeypatch.setattr(scoring, "ensure_bundle", lambda *_: bundle_path)
+    tables = os.path.join(data_root, "sf0.001")
+    found = scoring.score_open_orders(spark, tables).collect()
+    orders = order_table(spark, tables).where("delivered_ts is null").collect()
+    assert {r["order_id"] for r in found} == {r["order_id"] for r in orders if r["order_status"] not in ("canceled", "unavailable")}
+    assert found and all(r["risk_level"] == ("high" if r["delay_probability"] >= 0.61005 else r["risk_level"]) for r in found)
+
+
+def test_candidates_are_set_as_documented():
+    forest, boosting = classifiers(ModelSettings()).values()
+    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode(), forest.getWeightCol()) == (80, 10, 20, "weight")
+    assert (boosting.getMaxIter(), boosting.getStepSize(), boosting.getMaxDepth(), boosting.getWeightCol()) == (80, 0.07, 3, "weight")
+
+
+def test_models_hold_up_on_later_orders(spark, data_root):
+    table = order_table(spark, os.path.join(data_root, "sf0.01"))
+    found = {r["model"]: r for r in backtest(table).collect()}
+    assert set(found) == {RANDOM_FOREST, GRADIENT_BOOSTING}
+    times = sorted((r["purchase_ts"], r["order_id"], r["is_late"]) for r in table.where("purchase_ts is not null").collect())
+    latest = times[-math.ceil(0.2 * len(times)) :]
+    for r in found.values():
+        assert (r["train_orders"], r["test_orders"], r["late_test_orders"]) == (len(times) - len(latest), len(latest), sum(t[2] for t in latest))
+        assert r["late_test_orders"] >= 30 and 0.6 <= r["roc_auc"] <= 1

@@ -8,10 +8,13 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from parcelrisk.columns import NUMERIC_FEATURES
+from parcelrisk.operators.features import baseline_values
 from parcelrisk.operators.metrics import auc_of_counts, exact_roc_auc
-from parcelrisk.operators.ranks import grouped_exact_median
-from parcelrisk.operators.split import split_quotas, stratified_split
+from parcelrisk.operators.ranks import grouped_exact_median, grouped_exact_quantiles
+from parcelrisk.operators.split import class_weights, latest_split, split_quotas, stratified_split, training_counts
 from parcelrisk.operators.stats import exact_medians, grouped_approx_median, modes
 
 
@@ -120,3 +123,30 @@ def test_roc_auc_of_more_pairs_than_a_long_holds(spark):
     counts = [(0.2, 0, many, 0), (0.5, many, many, many)]
     df = spark.createDataFrame(counts, "_s double, _pos long, _neg long, below long")
     assert auc_of_counts(df).first()["roc_auc"] == pytest.approx(0.75)
+
+
+def test_latest_rows_are_held_out_with_ties_by_key(spark, ranges):
+    times = [f"2018-01-{d:02d} 10:00:00" for d in (5, 3, 3, 3, 3, 1, 2)]
+    rows = [(f"o{i}", t) for i, t in enumerate(times)] + [("none", None)]
+    df = spark.createDataFrame(rows, "order_id string, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    split = {r["order_id"]: r["is_test"] for r in latest_split(df, "t", test_fraction=0.4).collect()}
+    assert {k for k, held_out in split.items() if held_out} == {"o0", "o3", "o4"} and len(split) == 7
+    assert latest_split(df.where("t is null"), "t").count() == 0
+
+
+def test_quantiles_lie_between_neighbours(spark, ranges):
+    df = spark.createDataFrame([("a", v) for v in (4, 1, 3, 2)] + [("b", 7), ("a", None)], "k string, v int")
+    found = {r["k"]: tuple(r)[1:] for r in grouped_exact_quantiles(df, ["k"], "v", {"half": 0.5, "most": 0.9}).collect()}
+    assert found == {"a": (4, 2.5, pytest.approx(3.7)), "b": (1, 7, 7)}
+
+
+def test_weights_of_classes():
+    assert class_weights(training_counts(100, 10)) == {0: 80 / 144, 1: 5.0}
+    assert class_weights({0: 4, 1: 0}) == {0: 0.5, 1: None}
+
+
+def test_baselines_are_modes_and_medians(spark):
+    numbers = [f"cast({i} + id as double) {c}" for i, c in enumerate(NUMERIC_FEATURES)]
+    features = spark.range(3).selectExpr("if(id = 0, 'RJ', 'SP') seller_state", "cast(null as string) customer_state", "'toys' category", "cast(id as string) payment_type", *numbers)
+    found = {r["feature"]: r["text_value"] or r["number_value"] for r in baseline_values(features).collect()}
+    assert found == {"seller_state": "SP", "customer_state": "unknown", "category": "toys", "payment_type": "0"} | {c: i + 1.0 for i, c in enumerate(NUMERIC_FEATURES)}
