@@ -74,7 +74,9 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     shared = places.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
     place = F.struct("doc_id", "text_code", "first")
     candidates = found.join(shared, "mark", "left_semi")
+    # Written before the join, so that Spark can split a stretch that very many documents hold.
     earliest = candidates.groupBy("code", "chars").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    earliest = written(earliest, "earliest-stretches")
     later = candidates.join(earliest, ["code", "chars"]).where(place > F.col("origin"))
     return (
         later.select(*DOC, F.explode(F.sequence("first", "last")).alias("pos"))
@@ -90,10 +92,12 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> Dat
     Rows that repeat both id and text count as one document and get the same result. A column
     that is called ``removed_lines`` already is replaced.
     """
-    gone = repeated_lines(documents, min_chars).select(F.col("doc_id").alias("_id"), F.col("text_code").alias("_code"), F.col("lines").alias("_gone"))
-    joined = documents.join(gone, documents["doc_id"].eqNullSafe(gone["_id"]) & (F.xxhash64(documents["text"]) == gone["_code"]), "left")
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone"))
-    return joined.withColumns({"text": text, "removed_lines": removed}).drop("_id", "_code", "_gone")
+    gone = repeated_lines(documents, min_chars)
+    # As one struct, so that no column of the documents clashes with those of the join.
+    whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc"))
+    joined = whole.join(gone, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_code")), "left")
+    split = F.split("doc.text", "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("lines"))
+    text = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n"))
+    columns = [text.alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in documents.columns if c != "removed_lines"]
+    return joined.select(*columns, F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("removed_lines"))

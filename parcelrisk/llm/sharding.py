@@ -20,6 +20,7 @@ TOLERANCE = 0.001
 # Hex digits by which the candidate keys of one round are finer than those of the last.
 DIGITS = 3
 KEY_DIGITS = 32
+PLACES = ["size", "shard", "slot"]
 
 
 def sort_key() -> Column:
@@ -41,11 +42,13 @@ def boundaries(sizes: DataFrame, parts: int, tolerance: float = TOLERANCE) -> li
     while searched:
         rows = sizes if not depth else sizes.where(F.substring("key", 1, depth).isin(list(searched)))
         depth += DIGITS
-        counts = rows.groupBy(F.substring("key", 1, depth).alias("prefix")).agg(F.sum("size").alias("size")).collect()
+        counts: dict[str, list[tuple[str, int]]] = {}
+        for prefix, size in rows.groupBy(F.substring("key", 1, depth)).agg(F.sum("size")).collect():
+            counts.setdefault(prefix[: depth - DIGITS], []).append((prefix, size))
         finer: dict[str, tuple[float, list[float]]] = {}
         for parent, (before, places) in searched.items():
             below, ends = before, []
-            children = sorted((r.prefix, r.size) for r in counts if r.prefix.startswith(parent))
+            children = sorted(counts[parent])
             for _, size in children:
                 ends.append(below := below + size)
             for place in places:
@@ -67,7 +70,9 @@ def shard(documents: DataFrame, shards: int, tolerance: float = TOLERANCE) -> Da
     in neighbouring ones. A null text has no bytes. Columns that have these names already are replaced.
     """
     spark = documents.sparkSession
-    sized = documents.withColumns({"size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8, "_key": sort_key()})
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
+    # As one struct, so that no column of the documents clashes with those made here.
+    sized = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc"), size.alias("size"), sort_key().alias("_key"))
     # Several stretches make up a shard, so that numbering its rows takes more than one task.
     each = ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / shards)
     cuts = boundaries(written(sized.select(F.col("_key").alias("key"), "size"), "shard-sizes"), shards * each, tolerance)
@@ -86,5 +91,5 @@ def shard(documents: DataFrame, shards: int, tolerance: float = TOLERANCE) -> Da
         placed.withColumn("_number", number)
         .join(F.broadcast(offsets), "_part")
         .withColumns({"shard": F.floor(F.col("_part") / each).cast("int"), "slot": F.col("_offset") + F.col("_number") - 1})
-        .select(*dict.fromkeys([*documents.columns, "size", "shard", "slot"]))
+        .select(*[F.col(f"doc.`{c}`") for c in documents.columns if c not in PLACES], *PLACES)
     )
