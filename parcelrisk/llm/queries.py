@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelrisk.llm import clustering, decontamination, licenses, line_dedup, pages, pieces, prefix_trie, quality, sharding, simhash, suffix_dedup, toxicity, vector_search
+from parcelrisk.llm.frames import written
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,7 +87,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, their number, and the text they decode to."""
-    encoded = pieces.encode_documents(_table(spark, tables_dir, "documents"))
+    encoded = written(pieces.encode_documents(_table(spark, tables_dir, "documents")), "piece-ids")
     return pieces.decode_documents(encoded.withColumn("n_ids", F.size("ids")))
 
 

@@ -1,4 +1,4 @@
-"""Removal of byte strings that an earlier document holds, by prefix doubling.
+"""Removal of byte strings that an earlier document holds, by hashed names of strings.
 
 A name stands for the string that starts at a place: equal strings, equal names. The first names
 cover half the wanted length. Every string of the wanted length elects the smallest name within it,
