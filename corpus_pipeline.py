@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before kept and returns what it keeps; the last one
 encodes them. ``run`` applies all stages to the table ``documents`` of a folder.
+
+Null and empty texts stay, apart from all but one of those without words, which count as
+near-duplicates. Rows with a null id stay unless their wording is rejected; repeated rows get the same decision. All
+columns pass through under any name, up to the encoding, which returns its own. An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -39,8 +43,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ids of each document that is left, and the text they decode to."""
-    encoded = pieces.encode_documents(docs)
+    """The ids of each document that is left, and the text they decode to; null for a null text."""
+    # Written in between, so that encoding and decoding don't hold their tables in memory side by side.
+    encoded = written(pieces.encode_documents(docs), "piece-ids")
     return pieces.decode_documents(encoded.withColumn("n_ids", F.size("ids")))
 
 
