@@ -18,23 +18,25 @@ from pyspark.sql import functions as F
 from parcelrisk.session import checkpointed
 
 
-def with_sums_below(counts: DataFrame, keys: Sequence[str], value: str, amount: str) -> DataFrame:
-    """Add ``below`` and ``total``: the group's sum of ``amount`` over smaller values, and over all values.
+def with_all_sums_below(counts: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str]) -> DataFrame:
+    """Add ``below_<amount>`` and ``total_<amount>``: the group's sums of each amount over smaller values, and over all values.
 
     ``counts`` has one row per group and value. Groups with a null key are left out.
     """
     # A row's range must stay the same for both uses below, also when a task runs again.
     placed = checkpointed(counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()))
     group, inside = Window.partitionBy(*keys), Window.partitionBy(*keys, "_range").orderBy(value)
-    ranges = placed.groupBy(*keys, "_range").agg(F.sum(amount).alias("_held"))
-    ranges = ranges.select(
-        *keys,
-        "_range",
-        (F.sum("_held").over(group.orderBy("_range")) - F.col("_held")).alias("_before"),
-        F.sum("_held").over(group).alias("total"),
-    )
-    below = F.col("_before") + F.sum(amount).over(inside) - F.col(amount)
-    return placed.join(ranges, [*keys, "_range"]).withColumn("below", below).drop("_range", "_before")
+    ranges = placed.groupBy(*keys, "_range").agg(*[F.sum(a).alias(f"_held_{a}") for a in amounts])
+    before = [(F.sum(f"_held_{a}").over(group.orderBy("_range")) - F.col(f"_held_{a}")).alias(f"_before_{a}") for a in amounts]
+    totals = [F.sum(f"_held_{a}").over(group).alias(f"total_{a}") for a in amounts]
+    below = {f"below_{a}": F.col(f"_before_{a}") + F.sum(a).over(inside) - F.col(a) for a in amounts}
+    joined = placed.join(ranges.select(*keys, "_range", *before, *totals), [*keys, "_range"])
+    return joined.withColumns(below).drop("_range", *[f"_before_{a}" for a in amounts])
+
+
+def with_sums_below(counts: DataFrame, keys: Sequence[str], value: str, amount: str) -> DataFrame:
+    """``with_all_sums_below`` for one amount, with the sums named ``below`` and ``total``."""
+    return with_all_sums_below(counts, keys, value, [amount]).withColumnsRenamed({f"below_{amount}": "below", f"total_{amount}": "total"})
 
 
 def values_at_ranks(values: DataFrame, keys: Sequence[str], value: str, ranks: Callable[[Column], list[Column]]) -> DataFrame:

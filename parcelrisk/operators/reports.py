@@ -107,6 +107,23 @@ def seller_delay_report(table: DataFrame, min_orders: int = MIN_GROUP_ORDERS) ->
     )
 
 
+def seller_route_delay(table: DataFrame, min_orders: int = MIN_GROUP_ORDERS) -> DataFrame:
+    """Per main seller and customer state with at least ``min_orders`` orders: its late rate beside that of the whole route.
+
+    The route's rate covers all orders from the seller's state, this seller's and those of small sellers
+    included. Sellers without a known state stay, with a null state and route rate.
+    """
+    sellers = (
+        table.where("seller_id is not null and customer_state is not null")
+        .groupBy("seller_id", "customer_state")
+        .agg(F.first("seller_state", ignorenulls=True).alias("seller_state"), *_late_stats())
+        .where(F.col("orders") >= min_orders)
+    )
+    routes = route_delay_matrix(table).select("seller_state", "customer_state", F.col("late_rate").alias("route_late_rate"))
+    joined = sellers.join(routes, ["seller_state", "customer_state"], "left")
+    return joined.select("seller_id", "customer_state", "seller_state", "orders", "late_rate", "route_late_rate")
+
+
 def monthly_late_trend(table: DataFrame) -> DataFrame:
     """Per purchase (year, month): orders, late orders and late rate."""
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelrisk.columns import LABEL, NUMERIC_FEATURES
 from parcelrisk.operators import features as feats
+from parcelrisk.operators.history import delay_history
 from parcelrisk.operators.metrics import classification_metrics as confusion_metrics
 from parcelrisk.operators.metrics import exact_roc_auc
 from parcelrisk.operators.models import FEATURES_VECTOR, encoding_stages, slot_names
@@ -46,6 +47,11 @@ def route_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.route_distance(order_table(spark, tables_dir))
 
 
+def delay_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late rates of each order's seller and route as known when it was purchased, for models that must not look ahead."""
+    return delay_history(order_table(spark, tables_dir))
+
+
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact stratified 20% hold-out, seed 42."""
     return exact_split(order_table(spark, tables_dir).select("order_id", LABEL))
@@ -146,6 +152,23 @@ WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL AND distance_deg I
 GROUP BY seller_state, customer_state
 """)
 
+DELAY_HISTORY_FEATURES_SQL = _over_order_table("""
+, past AS (SELECT * FROM order_table WHERE delay_days IS NOT NULL)
+SELECT o.order_id, s.seller_past_orders, s.seller_past_late_rate, r.route_past_orders, r.route_past_late_rate
+FROM order_table o
+JOIN (
+  SELECT o.order_id, count(p.order_id) AS seller_past_orders, avg(p.is_late) AS seller_past_late_rate
+  FROM order_table o LEFT JOIN past p ON p.seller_id = o.seller_id AND p.delivered_ts < o.purchase_ts AND p.order_id <> o.order_id
+  GROUP BY o.order_id
+) s ON s.order_id = o.order_id
+JOIN (
+  SELECT o.order_id, count(p.order_id) AS route_past_orders, avg(p.is_late) AS route_past_late_rate
+  FROM order_table o LEFT JOIN past p ON p.seller_state = o.seller_state AND p.customer_state = o.customer_state
+    AND p.delivered_ts < o.purchase_ts AND p.order_id <> o.order_id
+  GROUP BY o.order_id
+) r ON r.order_id = o.order_id
+""")
+
 CLASSIFICATION_METRICS_SQL = _over_order_table(f"""
 , med AS ({_MEDIANS}),
 p AS (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelrisk.columns import MIN_GROUP_ORDERS
-from parcelrisk.operators import reports
+from parcelrisk.operators import promises, reports
 from parcelrisk.operators.profile import key_coverage
 from parcelrisk.plans.build import ORDER_TABLE_SQL, TIMESTAMP_SQL
 from parcelrisk.plans.inputs import order_table
@@ -83,6 +83,16 @@ def seller_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.seller_delay_report(order_table(spark, tables_dir))
 
 
+def seller_route_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late rate per main seller and customer state beside the route's, to find the sellers behind a slow route."""
+    return reports.seller_route_delay(order_table(spark, tables_dir))
+
+
+def promise_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lateness and promised days of the given estimates and of promises learnt per route, on later orders."""
+    return promises.promise_backtest(order_table(spark, tables_dir))
+
+
 def monthly_late_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and late rate per purchase year and month."""
     return reports.monthly_late_trend(order_table(spark, tables_dir))
@@ -204,6 +214,34 @@ SELECT seller_id, max(seller_state) AS seller_state, count(*) AS orders, avg(is_
 FROM order_table WHERE seller_id IS NOT NULL GROUP BY seller_id HAVING count(*) >= 30
 """)
 
+SELLER_ROUTE_DELAY_SQL = _over_order_table(f"""
+, routes AS (SELECT seller_state, customer_state, avg(is_late) AS route_late_rate FROM order_table GROUP BY ALL)
+SELECT s.*, route_late_rate FROM (
+  SELECT seller_id, customer_state, max(seller_state) AS seller_state, count(*) AS orders, avg(is_late) AS late_rate
+  FROM order_table WHERE seller_id IS NOT NULL AND customer_state IS NOT NULL
+  GROUP BY seller_id, customer_state HAVING count(*) >= {MIN_GROUP_ORDERS}
+) s LEFT JOIN routes r ON s.seller_state = r.seller_state AND s.customer_state = r.customer_state
+""")
+
+PROMISE_BACKTEST_SQL = _over_order_table(f"""
+, timed AS (
+  SELECT *, floor(epoch(delivered_ts - purchase_ts) / 86400.0) AS days,
+    row_number() OVER (ORDER BY purchase_ts DESC, order_id DESC) <= ceil(count(*) OVER () / 5) AS is_test
+  FROM order_table WHERE purchase_ts IS NOT NULL
+), known AS (
+  SELECT * FROM timed WHERE NOT is_test AND delivered_ts < (SELECT min(purchase_ts) FROM timed WHERE is_test)
+), routes AS (
+  SELECT seller_state, customer_state, quantile_disc(days, 0.9) AS promise FROM known GROUP BY ALL HAVING count(*) >= {MIN_GROUP_ORDERS}
+), tested AS (
+  SELECT t.*, coalesce(r.promise, (SELECT quantile_disc(days, 0.9) FROM known)) AS promise
+  FROM timed t LEFT JOIN routes r ON t.seller_state = r.seller_state AND t.customer_state = r.customer_state WHERE is_test
+)
+SELECT customer_state, count(*) AS orders, avg(is_late) AS given_late_rate,
+  avg(epoch(estimated_ts - purchase_ts) / 86400.0) AS given_days,
+  avg(CAST(days > promise AS INTEGER)) AS new_late_rate, avg(promise) AS new_days
+FROM tested WHERE delivered_ts IS NOT NULL AND estimated_ts IS NOT NULL AND customer_state IS NOT NULL GROUP BY customer_state
+""")
+
 MONTHLY_LATE_TREND_SQL = _over_order_table("""
 SELECT CAST(year(purchase_ts) AS INTEGER) AS purchase_year, CAST(month(purchase_ts) AS INTEGER) AS purchase_month,
   count(*) AS orders, CAST(sum(is_late) AS BIGINT) AS late_orders, sum(is_late) / count(*) AS late_rate

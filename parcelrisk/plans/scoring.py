@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelrisk.operators import features as feats
 from parcelrisk.operators import reports
+from parcelrisk.operators.drift import feature_drift
 from parcelrisk.operators.scoring import REQUEST_KEYS, complete_requests as complete, explain, scenario_grid as grid_of, score, unseen_values
 from parcelrisk.plans.inputs import order_table
 from parcelrisk.plans.training import ensure_bundle
@@ -99,3 +100,10 @@ def unseen_request_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """States, categories and payment types of valid requests that no past order has."""
     requests = valid_requests(parse_requests(read_table(spark, tables_dir, "risk_requests")))
     return unseen_values(requests, reports.value_domains(order_table(spark, tables_dir)))
+
+
+def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model feature: how far the values that requests give have moved from past orders, to tell when to retrain."""
+    requests = valid_requests(parse_requests(read_table(spark, tables_dir, "risk_requests")))
+    found = feature_drift(order_table(spark, tables_dir), requests)
+    return found.withColumnsRenamed({"past_values": "order_values", "recent_values": "request_values"})

@@ -34,6 +34,7 @@ CASES = [
     ("imputation_medians", features.imputation_medians, features.IMPUTATION_MEDIANS_SQL),
     ("imputed_features", features.imputed_features, features.IMPUTED_FEATURES_SQL),
     ("route_distance", features.route_distance, features.ROUTE_DISTANCE_SQL),
+    ("delay_history_features", features.delay_history_features, features.DELAY_HISTORY_FEATURES_SQL),
     ("classification_metrics", features.classification_metrics, features.CLASSIFICATION_METRICS_SQL),
     ("roc_auc", features.roc_auc, features.ROC_AUC_SQL),
     ("class_weights", features.class_weights, features.CLASS_WEIGHTS_SQL),
@@ -46,6 +47,8 @@ CASES = [
     ("value_domains", reports.value_domains, reports.VALUE_DOMAINS_SQL),
     ("route_delay_matrix", reports.route_delay_matrix, reports.ROUTE_DELAY_MATRIX_SQL),
     ("seller_delay_report", reports.seller_delay_report, reports.SELLER_DELAY_REPORT_SQL),
+    ("seller_route_delay", reports.seller_route_delay, reports.SELLER_ROUTE_DELAY_SQL),
+    ("promise_backtest", reports.promise_backtest, reports.PROMISE_BACKTEST_SQL),
     ("monthly_late_trend", reports.monthly_late_trend, reports.MONTHLY_LATE_TREND_SQL),
     ("review_score_by_lateness", reports.review_score_by_lateness, reports.REVIEW_SCORE_BY_LATENESS_SQL),
     ("payment_type_delay", reports.payment_type_delay, reports.PAYMENT_TYPE_DELAY_SQL),
