@@ -2,9 +2,9 @@
 
 Fingerprints are cut into five segments in a ring. Two that differ in at most two bits have a
 start segment from which every chain of one to five segments keeps within its share of the
-difference (0, 0, 1, 1 and 2 bits). So a pair must agree on two neighbouring segments, and
-fingerprints alone with theirs are pruned at once. The rest must meet in the other three
-segments: each offers those segments as they are and with each single bit turned, and two
+difference (0, 0, 1, 1 and 2 bits). So a pair agrees on the first two segments and on one of the
+next two, and fingerprints alone with these three are pruned at once. The rest must meet in the
+other two segments: each offers them as they are and with each single bit turned, and two
 fingerprints offer the same value exactly when they are at most two bits apart. Members of a
 large group meet at such a value and link to one of them, never to each other in pairs.
 """
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelrisk.llm.components import connected_components
@@ -26,6 +26,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 # First bit and width of the five segments, in ring order.
 SEGMENTS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+# For each start and each choice of the third segment: those that agree, the one that may differ in one bit, and the last.
+CHAINS = [([i, (i + 1) % 5, (i + third) % 5], (i + 5 - third) % 5, (i + 4) % 5) for i in range(5) for third in (2, 3)]
 SHINGLES_AT_ONCE = 100_000
 
 
@@ -67,36 +69,34 @@ def near_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError("max_bits must be 1 or 2")
     code = F.col("fingerprint")
 
-    def mask(segments: list[int]) -> int:
-        bits = sum(((1 << SEGMENTS[s % 5][1]) - 1) << SEGMENTS[s % 5][0] for s in segments)
+    def signed(bits: int) -> int:
         return bits - (1 << 64) if bits >> 63 else bits
 
-    chains = F.explode(F.array(*[F.struct(F.lit(i).alias("first"), code.bitwiseAND(F.lit(mask([i, i + 1]))).alias("chain")) for i in range(5)]))
-    chained = codes.select(code, chains.alias("c")).select("fingerprint", "c.first", "c.chain")
-    shared = chained.groupBy("first", "chain").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("first", "chain")
-    survivors = chained.join(shared, ["first", "chain"], "left_semi")
-
-    def offers(first: int):
-        """The value itself and with a bit turned in the last segment of the ring (``near``), or in the two before."""
-        def turned(segments, near):
-            bits = [b for s in segments for b in range(SEGMENTS[s % 5][0], sum(SEGMENTS[s % 5]))]
-            return [F.struct(code.bitwiseXOR(F.lit(mask_bit(b))).alias("value"), F.lit(near).alias("near")) for b in bits]
-
-        own = F.struct(code.alias("value"), F.lit(True).alias("near"))
-        return F.array(own, *turned([first + 4], max_bits == 2), *turned([first + 2, first + 3], False))
-
-    def mask_bit(b: int) -> int:
-        return (1 << b) - (1 << 64) if b == 63 else 1 << b
-
-    choice = F.when(F.col("first") == 0, offers(0))
-    for i in range(1, 5):
-        choice = choice.when(F.col("first") == i, offers(i))
-    offered = survivors.select("fingerprint", "first", F.explode(choice).alias("o")).select("fingerprint", "first", "o.value", "o.near")
-    # Two that both turned a bit in the two middle segments have spent more there than their share.
-    hubs = offered.groupBy("first", "value").agg(
+    def mask(segments: list[int]) -> int:
+        return signed(sum(((1 << SEGMENTS[s][1]) - 1) << SEGMENTS[s][0] for s in segments))
+
+    chains = F.explode(F.array(*[F.struct(F.lit(i).alias("way"), code.bitwiseAND(F.lit(mask(agree))).alias("chain")) for i, (agree, _, _) in enumerate(CHAINS)]))
+    chained = codes.select(code, chains.alias("c")).select("fingerprint", "c.way", "c.chain")
+    shared = chained.groupBy("way", "chain").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("way", "chain")
+    survivors = chained.join(shared, ["way", "chain"], "left_semi")
+
+    def offers(middle: int, last: int) -> Column:
+        """The value itself and with a bit turned in the last segment (``near``), or in the middle one."""
+        def turned(segment: int, near: bool) -> list[Column]:
+            first, width = SEGMENTS[segment]
+            return [F.struct(code.bitwiseXOR(F.lit(signed(1 << b))).alias("value"), F.lit(near).alias("near")) for b in range(first, first + width)]
+
+        return F.array(F.struct(code.alias("value"), F.lit(True).alias("near")), *turned(last, max_bits == 2), *turned(middle, False))
+
+    choice = F.when(F.col("way") == 0, offers(*CHAINS[0][1:]))
+    for i, (_, middle, last) in enumerate(CHAINS[1:], 1):
+        choice = choice.when(F.col("way") == i, offers(middle, last))
+    offered = survivors.select("fingerprint", "way", F.explode(choice).alias("o")).select("fingerprint", "way", "o.value", "o.near")
+    # Two that both turned a bit in the middle segment have spent more there than their share.
+    hubs = offered.groupBy("way", "value").agg(
         F.min(F.when(F.col("near"), code)).alias("hub"), F.count(F.lit(1)).alias("n")
     ).where("hub is not null and n > 1").drop("n")
-    links = offered.join(hubs, ["first", "value"]).where(code != F.col("hub"))
+    links = offered.join(hubs, ["way", "value"]).where(code != F.col("hub"))
     return links.select(code.alias("a"), F.col("hub").alias("b")).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct()
 
 
