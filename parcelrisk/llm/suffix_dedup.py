@@ -126,7 +126,11 @@ def _strings(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _held_earlier(names: DataFrame) -> DataFrame:
-    """The rows of ``names`` (``doc_id``, ``name``) whose name a smaller id has too."""
+    """The rows of ``names`` (``doc_id``, ``name``) whose name a smaller id has too.
+
+    Rows are brought together by name once, and both the grouping and the join read them there.
+    """
+    names = names.where("doc_id is not null and name is not null").repartition("name")
     origins = names.groupBy("name").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last")).where("origin < last")
     return names.join(origins, "name").where("doc_id > origin").select("doc_id", "name")
 
@@ -143,11 +147,16 @@ def repeated_names(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     kinds = stretches.groupBy("elected", "whole").agg(F.min("doc_id").alias("doc_id"))
     several = kinds.groupBy("elected").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("elected")
     unsettled = kinds.join(several, "elected", "left_semi").groupBy("doc_id").agg(F.collect_list("whole").alias("open"))
+    # Each step is written on its own, so the disk never holds the shuffles of two.
+    unsettled = written(unsettled, "open-stretches")
+    settled = written(_held_earlier(stretches.select("doc_id", F.col("whole").alias("name"))), "repeated-stretches")
+    delete(stretches)
     strings = written(_strings(texts.join(unsettled, "doc_id"), min_bytes), "doubled-names")
+    delete(unsettled)
 
-    gone = _held_earlier(stretches.select("doc_id", F.col("whole").alias("name"))).union(_held_earlier(strings))
+    gone = settled.union(_held_earlier(strings))
     repeated = written(gone.groupBy("doc_id").agg(F.collect_set("name").alias("gone")), "repeated-names")
-    delete(stretches, strings)
+    delete(settled, strings)
     return repeated
 
 

@@ -39,3 +39,10 @@ def test_bytes_equal_a_full_search(spark, monkeypatch):
         found = drop_repeated_bytes(docs, size).drop("kept").collect()
         assert sorted(map(tuple, found)) == sorted(expected)
     assert drop_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_names_are_shuffled_once(spark, tmp_path):
+    spark.createDataFrame([(1, 10), (2, 10), (2, 20), (3, 20)], "doc_id long, name long").write.parquet(str(tmp_path / "names"))
+    found = suffix_dedup._held_earlier(spark.read.parquet(str(tmp_path / "names")))
+    assert sorted(map(tuple, found.collect())) == [(2, 10), (3, 20)]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
