@@ -27,6 +27,7 @@ from parcelrisk.operators.models import (
     importances,
     late_probability,
     metrics_frame,
+    one_task_per_core,
     train_and_compare,
 )
 from parcelrisk.operators.split import class_counts, class_weights, latest_split, stratified_split, training_counts
@@ -111,7 +112,7 @@ def run_training(spark: SparkSession, table: DataFrame, output_location: str, se
 
     rows = imputed.join(split, "order_id")
     train = _balanced(rows.where(~F.col("is_test")), training_counts(*class_counts(table)))
-    test = rows.where(F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
+    test = one_task_per_core(rows.where(F.col("is_test"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         comparison = train_and_compare(train, test, settings)
         chosen = comparison.models[comparison.chosen]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
-from parcelrisk.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from parcelrisk.operators.models import FEATURES_VECTOR, encoding_stages, slot_names
+from parcelrisk.columns import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
+from parcelrisk.operators.models import FEATURES_VECTOR, WEIGHT, ModelSettings, encoding_stages, slot_names, train_and_compare
 
 
 def _rows(spark, values):
@@ -30,3 +32,19 @@ def test_unseen_values_encode_as_zeros(spark):
     assert all(by_name[n] == 0.0 for n in names if n.startswith(f"cat__{CATEGORICAL_FEATURES[0]}_"))
     assert by_name[f"cat__{CATEGORICAL_FEATURES[1]}_RJ"] == 1.0
     assert sum(vector[: 2 * len(CATEGORICAL_FEATURES)]) == 1.0
+
+
+def test_trees_learn_from_one_partition_per_core(spark, monkeypatch):
+    learnt_from, fit = [], RandomForestClassifier.fit
+
+    def noted(learner, rows):
+        learnt_from.append(rows.rdd.getNumPartitions())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted)
+    cores = spark.sparkContext.defaultParallelism
+    rows = _rows(spark, [("SP", "RJ", "toys", "boleto"), ("MG", "SP", "bed", "credit_card")] * 10)
+    rows = rows.withColumns({LABEL: (F.col("category") == "toys").cast("int"), WEIGHT: F.lit(1.0)}).repartition(3 * cores)
+    settings = ModelSettings(forest_trees=1, forest_depth=1, forest_min_rows_per_leaf=1, boosting_rounds=1, boosting_depth=1)
+    assert train_and_compare(rows, rows, settings).metrics["random_forest"]["f1"] == 1.0
+    assert learnt_from == [cores]
