@@ -59,7 +59,11 @@ def encoding_stages(categorical: list[str] = CATEGORICAL_FEATURES, numeric: list
 
 
 def classifiers(settings: ModelSettings) -> dict:
-    """The two unfitted classifiers over the encoded ``features`` vector, in tie-break order."""
+    """The two unfitted classifiers over the encoded ``features`` vector, in tie-break order.
+
+    The forest keeps each row's node in every tree, so that a row does not walk down all trees again
+    at each level. Its few levels need no checkpoint of these nodes.
+    """
     forest = RandomForestClassifier(
         featuresCol=FEATURES_VECTOR,
         labelCol=LABEL,
@@ -68,6 +72,8 @@ def classifiers(settings: ModelSettings) -> dict:
         maxDepth=settings.forest_depth,
         minInstancesPerNode=settings.forest_min_rows_per_leaf,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
+        checkpointInterval=-1,
         seed=settings.seed,
     )
     boosting = GBTClassifier(

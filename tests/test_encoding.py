@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from parcelrisk.columns import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
-from parcelrisk.operators.models import FEATURES_VECTOR, WEIGHT, ModelSettings, encoding_stages, slot_names, train_and_compare
+from parcelrisk.operators.models import FEATURES_VECTOR, WEIGHT, ModelSettings, classifiers, encoding_stages, slot_names, train_and_compare
 
 
 def _rows(spark, values):
@@ -48,3 +48,13 @@ def test_trees_learn_from_one_partition_per_core(spark, monkeypatch):
     settings = ModelSettings(forest_trees=1, forest_depth=1, forest_min_rows_per_leaf=1, boosting_rounds=1, boosting_depth=1)
     assert train_and_compare(rows, rows, settings).metrics["random_forest"]["f1"] == 1.0
     assert learnt_from == [cores]
+
+
+def test_forest_keeps_the_nodes_of_rows_and_grows_the_same_trees(spark):
+    rows = _rows(spark, [(s, c, "toys", "boleto") for s in ("SP", "RJ", "MG") for c in ("SP", "AM")] * 10)
+    rows = rows.withColumns({LABEL: (F.col("seller_state") == F.col("customer_state")).cast("int"), WEIGHT: F.lit(1.0)})
+    encoded = Pipeline(stages=encoding_stages()).fit(rows).transform(rows).coalesce(1).cache()
+    forest = classifiers(ModelSettings(forest_trees=3, forest_depth=4, forest_min_rows_per_leaf=1))["random_forest"]
+    assert forest.getCacheNodeIds()
+    walked = forest.copy().setCacheNodeIds(False).fit(encoded)
+    assert forest.fit(encoded).toDebugString.split("\n", 1)[1] == walked.toDebugString.split("\n", 1)[1]
