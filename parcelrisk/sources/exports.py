@@ -9,13 +9,60 @@ ones are brought together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true"}
 BLOCK = ["file", "block"]
 
 
+def with_places(lines: DataFrame) -> DataFrame:
+    """Add each line's ``place`` in its block (from 1), ``odd`` (1 after an odd number of quotes in the block) and ``outside``.
+
+    ``outside`` counts the lines up to this one that are not odd. A task reads the lines of a block in
+    order, so running sums in the task do, and no line is moved.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, place, quotes, outside = None, 0, 0, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            file, block = batch["file"], batch["block"].to_numpy()
+            rows = np.arange(batch.num_rows)
+            new = np.empty(batch.num_rows, dtype=bool)
+            new[0] = (file[0].as_py(), block[0]) != last
+            new[1:] = (block[1:] != block[:-1]) | pc.not_equal(file[1:], file[:-1]).to_numpy(zero_copy_only=False)
+            # The row where each row's block starts; -1 if that was in an earlier batch.
+            start = np.maximum.accumulate(np.where(new, rows, -1))
+
+            def running(amounts: np.ndarray, before: int) -> np.ndarray:
+                sums = np.concatenate([[0], np.cumsum(amounts)])
+                return sums[1:] + np.where(start < 0, before, -sums[start])
+
+            places = running(np.ones_like(rows), place)
+            counted = batch["quotes"].to_numpy()
+            all_quotes = running(counted, quotes)
+            odd = (all_quotes - counted) % 2
+            all_outside = running(1 - odd, outside)
+            last, place, quotes, outside = (file[-1].as_py(), block[-1]), places[-1], all_quotes[-1], all_outside[-1]
+            added = [pa.array(a, pa.int64()) for a in (places, odd, all_outside)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "place", "odd", "outside"])
+
+    types = ", ".join(f"{name} {kind}" for name, kind in lines.dtypes)
+    return lines.mapInArrow(add, f"{types}, place long, odd long, outside long")
+
+
+def _records_begun(lines: str, outside: str) -> Column:
+    """Records that start among the first ``lines`` of a block, ``outside`` of them after an even number of its quotes."""
+    return F.when(F.col("inside") == 0, F.col(outside)).otherwise(F.col(lines) - F.col(outside))
+
+
 def records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """The records of the CSV files at ``path`` (a file, or a folder of files) as a column ``record``, and the column names.
 
@@ -24,8 +71,7 @@ def records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """
     lines = spark.read.text(path, lineSep="\n").select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
+        F.regexp_count("value", F.lit('"')).cast("long").alias("quotes"),
     )
     start = lines.where("block = 0").select("value").first()
     if start is None:
@@ -34,35 +80,25 @@ def records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     one = spark.range(1).select(F.lit(header).alias("h"))
     names = one.select(F.from_csv("h", ", ".join(f"_{i} string" for i in range(header.count(",") + 1)), CSV_OPTIONS).alias("n")).first()["n"]
 
-    in_order = Window.partitionBy(*BLOCK).orderBy("line")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    local = lines.withColumn("odd", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).withColumn("place", F.row_number().over(in_order))
-
-    # One row for each block: does it start inside a field, and which block before it has the record that is still open?
-    blocks = lines.groupBy(*BLOCK).agg((F.sum("quotes") % 2).alias("flips"))
-    states = local.groupBy(*BLOCK).agg(F.min("odd").alias("least"), F.max("odd").alias("most"))
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.join(states, BLOCK).withColumn("inside", F.coalesce(F.sum("flips").over(before), F.lit(0)) % 2)
-    starts_here = (F.col("least") == F.col("inside")) | (F.col("most") == F.col("inside"))
-    blocks = blocks.withColumn("open_block", F.last(F.when(starts_here, F.col("block")), ignorenulls=True).over(before))
+    # One row for each block: does it start inside a field, and which record before it is still open there?
+    in_file = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = with_places(lines.select(*BLOCK, "quotes")).groupBy(*BLOCK)
+    blocks = blocks.agg((F.sum("quotes") % 2).alias("flips"), F.max("place").alias("lines"), F.max("outside").alias("outside"))
+    blocks = blocks.withColumn("inside", F.coalesce(F.sum("flips").over(in_file), F.lit(0)) % 2)
+    last_record = F.struct("block", _records_begun("lines", "outside").alias("number"))
+    blocks = blocks.withColumn("open", F.last(F.when(last_record["number"] > 0, last_record), ignorenulls=True).over(in_file))
     unclosed = blocks.groupBy("file").agg((F.sum("flips") % 2).alias("open")).where("open = 1").first()
     if unclosed:
         raise ValueError(f"{unclosed['file']} has a quote that is never closed")
 
-    placed = local.join(blocks.select(*BLOCK, "inside", "open_block"), BLOCK)
-    placed = placed.withColumn("starts", F.col("odd") == F.col("inside")).where(~((F.col("block") == 0) & (F.col("place") == 1)))
-    whole = F.col("starts") & (F.col("quotes") % 2 == 0)
-    # A record is named by its block and by how many records start after it there; the one still open at a block's end has none.
-    later = Window.partitionBy(*BLOCK).orderBy(F.desc("line")).rowsBetween(Window.unboundedPreceding, -1)
-    started = Window.partitionBy(*BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.withColumns(
-        {
-            "after": F.coalesce(F.count_if("starts").over(later), F.lit(0)),
-            "continued": F.count_if("starts").over(started) == 0,
-        }
-    )
-    home = F.when(F.col("continued"), F.struct(F.col("open_block").alias("block"), F.lit(0).cast("long").alias("after"))).otherwise(F.struct("block", "after"))
-    parts = placed.where(~whole).groupBy("file", home.alias("home")).agg(F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines"))
+    # There are few blocks, so the lines stay where they were read.
+    placed = with_places(lines).join(F.broadcast(blocks.select(*BLOCK, "inside", "open")), BLOCK)
+    placed = placed.where(~((F.col("block") == 0) & (F.col("place") == 1)))
+    whole = (F.col("odd") == F.col("inside")) & (F.col("quotes") % 2 == 0)
+    # A record is named by the block that it starts in and its number there.
+    number = _records_begun("place", "outside")
+    home = F.when(number > 0, F.struct("block", number.alias("number"))).otherwise(F.col("open"))
+    parts = placed.where(~whole).groupBy("file", home.alias("home")).agg(F.array_sort(F.collect_list(F.struct("block", "place", "value"))).alias("lines"))
     joined = parts.select(F.array_join(F.col("lines.value"), "\n").alias("record"))
     found = placed.where(whole & (F.trim("value") != "")).select(F.col("value").alias("record")).unionByName(joined)
     if start["value"].endswith("\r"):

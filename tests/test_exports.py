@@ -58,3 +58,9 @@ def test_import_keeps_all_columns_and_profile_counts_them(spark, tmp_path):
     expected = [("products", "note", 3, 1, 2), ("products", "product_category_name", 3, 1, 1), ("products", "product_id", 3, 0, 2), ("products", "product_weight_g", 3, 1, 1)]
     assert sorted(map(tuple, column_profile(table, "products").collect())) == expected
     assert {tuple(r)[2:] for r in column_profile(table.limit(0), "products").collect()} == {(0, 0, 0)}
+
+
+def test_lines_are_parsed_where_they_were_read(spark, tmp_path, small_blocks):
+    (tmp_path / "t.csv").write_text("id,name\n" + "".join(f"{i},name {i}\n" for i in range(1000, 1300)))
+    found = read_text_columns(spark, str(tmp_path / "t.csv"))
+    assert [r["id"] for r in found.collect()] == [str(i) for i in range(1000, 1300)]
